@@ -23,7 +23,10 @@ FLIGHT_DATE_FORMATS = (
 # Layouts of observation times in weather exports.
 OBSERVATION_TIME_FORMATS = ("yyyy-MM-dd HH:mm", "yyyy-MM-dd'T'HH:mm:ss")
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -46,9 +49,9 @@ def parse_flight_date(c: Column | str, formats=FLIGHT_DATE_FORMATS) -> Column:
     n = F.length(s)
     num = s.try_cast("long")
     epoch = (
-        F.when(digits & n.between(9, 10), F.timestamp_add("SECOND", num, _EPOCH))
-        .when(digits & n.between(12, 13), F.timestamp_add("MILLISECOND", num, _EPOCH))
-        .when(digits & n.between(18, 19), F.timestamp_add("MICROSECOND", F.floor(num / 1000), _EPOCH))
+        F.when(digits & n.between(9, 10), F.timestamp_add("SECOND", num, _epoch()))
+        .when(digits & n.between(12, 13), F.timestamp_add("MILLISECOND", num, _epoch()))
+        .when(digits & n.between(18, 19), F.timestamp_add("MICROSECOND", F.floor(num / 1000), _epoch()))
     )
     return F.coalesce(_first_format(s, formats), epoch)
 
@@ -74,9 +77,9 @@ def round_quarter_hour(ts: Column | str) -> Column:
     binary, so ``bround`` sees true ties only. The input is referenced once,
     which keeps composed expressions small when the optimizer inlines them.
     """
-    secs = F.timestamp_diff("SECOND", _EPOCH, _col(ts))
+    secs = F.timestamp_diff("SECOND", _epoch(), _col(ts))
     buckets = F.bround(secs / 900.0, 0).cast("long")
-    return F.timestamp_add("SECOND", buckets * 900, _EPOCH)
+    return F.timestamp_add("SECOND", buckets * 900, _epoch())
 
 
 def compose_event_time(day: Column | str, minutes: Column | str) -> Column:
