@@ -11,8 +11,9 @@ from contrail.functions.text import (
     to_number,
     zfill,
 )
-from contrail.functions.clock import clock_minutes, pad_clock
+from contrail.functions.clock import add_clock_minutes, clock_hhmm, clock_minutes, hhmm_minutes, pad_clock
 from contrail.functions.dates import (
+    add_flight_date,
     compose_event_time,
     day_start,
     parse_flight_date,
@@ -31,7 +32,11 @@ __all__ = [
     "strip",
     "to_number",
     "zfill",
+    "add_clock_minutes",
+    "add_flight_date",
+    "clock_hhmm",
     "clock_minutes",
+    "hhmm_minutes",
     "pad_clock",
     "compose_event_time",
     "day_start",

@@ -20,26 +20,53 @@ def pad_clock(c: Column | str) -> Column:
     return zfill(first_digit_run(c), 4)
 
 
+def clock_hhmm(c: Column | str) -> Column:
+    """The clock digits of a text as one integer ``HHMM`` (or ``MM``), or null.
+
+    The first ``H?H:?MM`` match gives the digits (``7:30`` -> 730, ``0730.0``
+    -> 730, ``12345`` -> 1234). Without one, the first digit run (then at most
+    two digits) is taken as minutes (``5`` -> 5, ``45.0`` -> 45). Surrounding
+    blanks never change which digits match.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    matched = F.regexp_replace(F.regexp_extract(c, _CLOCK, 0), ":", "")
+    return F.coalesce(F.nullif(matched, F.lit("")).try_cast("int"), F.regexp_extract(c, r"\d+", 0).try_cast("int"))
+
+
+def hhmm_minutes(h: Column | str) -> Column:
+    """Minutes after midnight of an ``HHMM`` integer.
+
+    ``2400`` means midnight (0); any other hour above 23 or minute above 59
+    gives null.
+    """
+    h = F.col(h) if isinstance(h, str) else h
+    hour = F.floor(h / 100)
+    minute = h % 100
+    return F.when(h == 2400, F.lit(0)).when((hour <= 23) & (minute <= 59), hour * 60 + minute).cast("int")
+
+
 def clock_minutes(c: Column | str) -> Column:
     """Minutes after midnight of a clock text, or null.
 
-    The first ``H?H:?MM`` match gives hour and minute (``730``, ``0730``,
-    ``7:30`` and ``0730.0`` all give 450; ``12345`` gives 12:34). Without one,
-    the first digit run (then at most two digits) is read as minutes of hour
-    0 (``5`` -> 5, ``45.0`` -> 45, ``75`` -> null). ``24:00`` means midnight
-    (0); any other hour above 23 or minute above 59 gives null, as does text
-    without digits. Surrounding blanks never change which digits match.
+    ``730``, ``0730``, ``7:30`` and ``0730.0`` give 450; ``12345`` gives 12:34;
+    ``5`` gives 5, ``75`` null; ``2400`` gives 0; text without digits null.
+    For many columns prefer :func:`add_clock_minutes`, which evaluates each
+    text's regular expressions once per row.
+    """
+    return hhmm_minutes(clock_hhmm(c))
+
 
-    The digits are read as one integer ``HHMM`` so the expression refers to
-    its input only twice and stays small when composed.
+def add_clock_minutes(df, mapping: dict):
+    """Add minute columns ``{text column: minutes column}`` to a DataFrame.
+
+    The ``HHMM`` integers are computed in one projection and referenced by
+    name in the next, so the optimizer keeps them apart and no regular
+    expression is evaluated twice for a row.
     """
-    c = F.col(c) if isinstance(c, str) else c
-    matched = F.regexp_replace(F.regexp_extract(c, _CLOCK, 0), ":", "")
-    hhmm = F.coalesce(F.nullif(matched, F.lit("")).try_cast("int"), F.regexp_extract(c, r"\d+", 0).try_cast("int"))
-    hour = F.floor(hhmm / 100)
-    minute = hhmm % 100
-    return (
-        F.when(hhmm == 2400, F.lit(0))
-        .when((hour <= 23) & (minute <= 59), hour * 60 + minute)
-        .cast("int")
-    )
+    tmp = {src: f"_hhmm_{i}" for i, src in enumerate(mapping)}
+    out = df
+    for src, t in tmp.items():
+        out = out.withColumn(t, clock_hhmm(src))
+    for src, dst in mapping.items():
+        out = out.withColumn(dst, hhmm_minutes(tmp[src]))
+    return out.drop(*tmp.values())

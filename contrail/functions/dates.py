@@ -23,6 +23,18 @@ FLIGHT_DATE_FORMATS = (
 # Layouts of observation times in weather exports.
 OBSERVATION_TIME_FORMATS = ("yyyy-MM-dd HH:mm", "yyyy-MM-dd'T'HH:mm:ss")
 
+# Shape a text must have before a layout is tried. A failed parse is costly
+# (the parser throws), so texts that cannot match skip it; a text that can
+# parse under a layout always has its shape, so results are unchanged.
+LAYOUT_SHAPES = {
+    "M/d/yyyy h:mm:ss a": r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$",
+    "yyyy-M-d": r"^\d{4}-\d{1,2}-\d{1,2}$",
+    "yyyy/M/d": r"^\d{4}/\d{1,2}/\d{1,2}$",
+    "yyyyMMdd": r"^\d{8}$",
+    "yyyy-MM-dd'T'HH:mm:ss": r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$",
+    "yyyy-MM-dd HH:mm": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$",
+}
+
 
 
 def _epoch() -> Column:
@@ -34,17 +46,22 @@ def _col(c: Column | str) -> Column:
 
 
 def _first_format(s: Column, formats) -> Column:
-    return F.coalesce(*[F.try_to_timestamp(s, F.lit(f)) for f in formats]).cast("timestamp_ntz")
+    tries = []
+    for f in formats:
+        parsed = F.try_to_timestamp(s, F.lit(f))
+        shape = LAYOUT_SHAPES.get(f)
+        tries.append(F.when(s.rlike(shape), parsed) if shape else parsed)
+    return F.coalesce(*tries).cast("timestamp_ntz")
 
 
-def parse_flight_date(c: Column | str, formats=FLIGHT_DATE_FORMATS) -> Column:
+def parse_flight_date(c: Column | str, formats=FLIGHT_DATE_FORMATS, strip_text: bool = True) -> Column:
     """Parse a flight date written in any of ``formats``; else epoch digits; else null.
 
     The first format that parses the whole stripped text wins. Text of
     digits only is an epoch time whose unit follows its length: 9-10
     digits seconds, 12-13 milliseconds, 18-19 nanoseconds (UTC wall clock).
     """
-    s = strip(c)
+    s = strip(c) if strip_text else _col(c)
     digits = s.rlike(r"^[0-9]+$")
     n = F.length(s)
     num = s.try_cast("long")
@@ -56,9 +73,9 @@ def parse_flight_date(c: Column | str, formats=FLIGHT_DATE_FORMATS) -> Column:
     return F.coalesce(_first_format(s, formats), epoch)
 
 
-def parse_observation_time(c: Column | str, formats=OBSERVATION_TIME_FORMATS) -> Column:
+def parse_observation_time(c: Column | str, formats=OBSERVATION_TIME_FORMATS, strip_text: bool = True) -> Column:
     """Parse a weather observation time; ``M`` (missing) and junk give null."""
-    return _first_format(strip(c), formats)
+    return _first_format(strip(c) if strip_text else _col(c), formats)
 
 
 def day_start(ts: Column | str) -> Column:
@@ -94,3 +111,12 @@ def compose_event_time(day: Column | str, minutes: Column | str) -> Column:
 def utc_date(ts: Column | str) -> Column:
     """Calendar date in UTC of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
+def add_flight_date(df, src: str = "FL_DATE", dst: str = "FL_DATE_TS"):
+    """Add the parsed flight date; the stripped text is computed once per row."""
+    return (
+        df.withColumn("_date_text", strip(src))
+        .withColumn(dst, parse_flight_date("_date_text", strip_text=False))
+        .drop("_date_text")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.dates import parse_observation_time, round_quarter_hour
-from contrail.functions.text import clean_code
+from contrail.functions.text import clean_code, strip
 from contrail.operators.ordering import first_value_by
 
 # Measures of an observation export, in file order.
@@ -31,7 +31,9 @@ def observation_scan(obs: DataFrame, station: str = "station", valid: str = "val
         raise ValueError(f"weather observations lack column(s) {missing}")
     return (
         obs.withColumn(station, clean_code(station))
-        .withColumn(valid, parse_observation_time(valid))
+        .withColumn("_valid_text", strip(valid))
+        .withColumn(valid, parse_observation_time("_valid_text", strip_text=False))
+        .drop("_valid_text")
         .where(F.col(valid).isNotNull())
     )
 

@@ -129,7 +129,7 @@ def aircraft_coverage_by_month(spark: SparkSession, tables_dir: str, carrier: st
 def prepare_for_weather(legs: DataFrame) -> DataFrame:
     """Clean airports, parse the date (YEAR/MONTH only if absent) and round event times."""
     df = legs.withColumn("ORIGIN", clean_code("ORIGIN")).withColumn("DEST", clean_code("DEST"))
-    df = df.withColumn("FL_DATE_TS", fl.parse_flight_date("FL_DATE"))
+    df = fl.add_flight_date(df)
     if "YEAR" not in df.columns or "MONTH" not in df.columns:
         df = df.withColumn("YEAR", F.year("FL_DATE_TS").cast("int")).withColumn("MONTH", F.month("FL_DATE_TS").cast("int"))
     return fl.with_event_times(df)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from contrail import DEFAULT_HUBS
 from contrail.functions import (
+    add_clock_minutes,
+    add_flight_date,
     clean_code,
-    clock_minutes,
     compose_event_time,
     pad_clock,
     parse_flight_date,
@@ -43,7 +44,7 @@ def load_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def with_flight_date(df: DataFrame) -> DataFrame:
     """Add ``FL_DATE_TS``, ``YEAR`` and ``MONTH`` from the raw ``FL_DATE``."""
     return (
-        df.withColumn("FL_DATE_TS", parse_flight_date("FL_DATE"))
+        add_flight_date(df)
         .withColumn("YEAR", F.year("FL_DATE_TS").cast("int"))
         .withColumn("MONTH", F.month("FL_DATE_TS").cast("int"))
     )
@@ -56,10 +57,14 @@ def with_delays(df: DataFrame) -> DataFrame:
     so cancelled legs have no delay.
     """
     def wrap(actual, sched):
-        return (F.pmod(clock_minutes(actual) - clock_minutes(sched) + 720, 1440) - 720).cast("int")
+        return (F.pmod(F.col(actual) - F.col(sched) + 720, 1440) - 720).cast("int")
 
-    return df.withColumn("dep_delay", wrap("DEP_TIME", "CRS_DEP_TIME")).withColumn(
-        "arr_delay", wrap("ARR_TIME", "CRS_ARR_TIME")
+    tmp = {"DEP_TIME": "_dep_m", "CRS_DEP_TIME": "_crs_dep_m", "ARR_TIME": "_arr_m", "CRS_ARR_TIME": "_crs_arr_m"}
+    return (
+        add_clock_minutes(df, tmp)
+        .withColumn("dep_delay", wrap("_dep_m", "_crs_dep_m"))
+        .withColumn("arr_delay", wrap("_arr_m", "_crs_arr_m"))
+        .drop(*tmp.values())
     )
 
 
@@ -72,8 +77,11 @@ def with_event_times(df: DataFrame) -> DataFrame:
     """
     base = F.coalesce(F.col("FL_DATE_TS"), F.try_make_timestamp_ntz(F.col("YEAR"), F.col("MONTH"), F.lit(1),
                                                                      F.lit(0), F.lit(0), F.lit(0)))
-    return df.withColumn("DEP_ROUND", compose_event_time(base, clock_minutes("DEP_TIME"))).withColumn(
-        "ARR_ROUND", compose_event_time(base, clock_minutes("ARR_TIME"))
+    return (
+        add_clock_minutes(df, {"DEP_TIME": "_dep_m", "ARR_TIME": "_arr_m"})
+        .withColumn("DEP_ROUND", compose_event_time(base, "_dep_m"))
+        .withColumn("ARR_ROUND", compose_event_time(base, "_arr_m"))
+        .drop("_dep_m", "_arr_m")
     )
 
 
@@ -108,14 +116,12 @@ def clock_padding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clock_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six clock columns as minutes after midnight."""
-    return load_legs(spark, tables_dir).select(
-        "leg_id", *[clock_minutes(c).alias(n) for c, n in CLOCK_MINUTES.items()]
-    )
+    return add_clock_minutes(load_legs(spark, tables_dir), CLOCK_MINUTES).select("leg_id", *CLOCK_MINUTES.values())
 
 
 def flight_date_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``FL_DATE`` in any known layout (or epoch digits) as a naive timestamp."""
-    return load_legs(spark, tables_dir).select("leg_id", parse_flight_date("FL_DATE").alias("FL_DATE_TS"))
+    return add_flight_date(load_legs(spark, tables_dir)).select("leg_id", "FL_DATE_TS")
 
 
 def flight_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,21 +191,28 @@ _CODE = r"^[A-Z]{3}$"
 
 def validate_legs(legs: DataFrame) -> DataFrame:
     """Add ``reasons`` (sorted names of failed rules) and ``is_valid``."""
-    o, d = clean_code("ORIGIN"), clean_code("DEST")
+    legs = add_clock_minutes(add_flight_date(legs, dst="_date"),
+                             {"CRS_DEP_TIME": "_crs_dep_m", "CRS_ARR_TIME": "_crs_arr_m", "DEP_TIME": "_dep_m"})
+    legs = legs.withColumn("_o", clean_code("ORIGIN")).withColumn("_d", clean_code("DEST"))
+    o, d = F.col("_o"), F.col("_d")
     status_ok = F.col("CANCELLED").isin(0.0, 1.0) & F.col("DIVERTED").isin(0.0, 1.0)
     rules = [
-        ("bad_date", parse_flight_date("FL_DATE").isNull()),
+        ("bad_date", F.col("_date").isNull()),
         ("bad_origin", ~F.coalesce(o.rlike(_CODE), F.lit(False))),
         ("bad_dest", ~F.coalesce(d.rlike(_CODE), F.lit(False))),
         ("same_airport", F.coalesce(o == d, F.lit(False))),
-        ("bad_crs_dep", clock_minutes("CRS_DEP_TIME").isNull()),
-        ("bad_crs_arr", clock_minutes("CRS_ARR_TIME").isNull()),
+        ("bad_crs_dep", F.col("_crs_dep_m").isNull()),
+        ("bad_crs_arr", F.col("_crs_arr_m").isNull()),
         ("bad_status", ~F.coalesce(status_ok, F.lit(False))),
-        ("missing_actuals", F.coalesce((F.col("CANCELLED") == 0) & clock_minutes("DEP_TIME").isNull(), F.lit(False))),
+        ("missing_actuals", F.coalesce((F.col("CANCELLED") == 0) & F.col("_dep_m").isNull(), F.lit(False))),
     ]
     reasons = F.array_sort(F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]),
                                     lambda x: x.isNotNull()))
-    return legs.withColumn("reasons", reasons).withColumn("is_valid", F.size("reasons") == 0)
+    return (
+        legs.withColumn("reasons", reasons)
+        .withColumn("is_valid", F.size("reasons") == 0)
+        .drop("_date", "_crs_dep_m", "_crs_arr_m", "_dep_m", "_o", "_d")
+    )
 
 
 def flight_legs_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,9 +247,9 @@ def hub_daily_operations(spark: SparkSession, tables_dir: str, hubs=DEFAULT_HUBS
 def hub_hourly_departure_profile(spark: SparkSession, tables_dir: str, hubs=DEFAULT_HUBS) -> DataFrame:
     """Scheduled departures, cancellations and mean delay per hub and scheduled hour."""
     legs = hub_origin(with_delays(dedupe_legs(load_legs(spark, tables_dir))), hubs)
-    hour = F.floor(clock_minutes("CRS_DEP_TIME") / 60).cast("int")
+    legs = add_clock_minutes(legs, {"CRS_DEP_TIME": "_crs_dep_m"})
     return (
-        legs.withColumn("hour", hour)
+        legs.withColumn("hour", F.floor(F.col("_crs_dep_m") / 60).cast("int"))
         .where(F.col("airport").isNotNull() & F.col("hour").isNotNull())
         .groupBy("airport", "hour")
         .agg(

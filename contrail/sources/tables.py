@@ -4,7 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Column whose hash spreads each table's rows when a scan yields too few
+# splits; for responses it is the key that later steps group on.
+SPREAD_KEYS = {
+    "flight_legs": "leg_id",
+    "segment_rows": "seg_id",
+    "metar_obs": "obs_id",
+    "pos_responses": "request_id",
+}
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table. Projection and filters reach the Parquet scan."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one stored table. Projection and filters reach the Parquet scan.
+
+    A large table stored as few row groups gives fewer scan tasks than the
+    cluster has cores, and then the parsing-heavy steps run on one or two
+    cores. In that case (and only then) the rows are hash-partitioned by the
+    table's id column into ``defaultParallelism`` parts. With many files or
+    row groups, as at scale, the scan is used as it is.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    key = SPREAD_KEYS.get(name)
+    if spread and key:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target, key)
+    return df
