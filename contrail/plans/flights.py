@@ -93,6 +93,15 @@ def dedupe_legs(legs: DataFrame) -> DataFrame:
     return keep_first(legs, list(FLIGHT_COLUMNS), ["src_file", "line_no", "leg_id"])
 
 
+def distinct_records(legs: DataFrame) -> DataFrame:
+    """Each distinct record once (all 13 source columns), for reports that count records.
+
+    Same rows as :func:`dedupe_legs` minus the delivery columns, computed as
+    a hash aggregate that combines copies before the shuffle.
+    """
+    return legs.select(*FLIGHT_COLUMNS).distinct()
+
+
 def hub_origin(df: DataFrame, hubs=DEFAULT_HUBS) -> DataFrame:
     """Add ``airport``: the cleaned origin when it is a hub, else null."""
     o = clean_code("ORIGIN")
@@ -231,7 +240,7 @@ def flight_legs_validation_job(spark: SparkSession, tables_dir: str, out_path: s
 
 def hub_daily_operations(spark: SparkSession, tables_dir: str, hubs=DEFAULT_HUBS) -> DataFrame:
     """Departures, cancellations, diversions and mean delay per hub and day."""
-    legs = hub_origin(with_delays(with_flight_date(dedupe_legs(load_legs(spark, tables_dir)))), hubs)
+    legs = hub_origin(with_delays(with_flight_date(distinct_records(load_legs(spark, tables_dir)))), hubs)
     return (
         legs.where(F.col("airport").isNotNull() & F.col("FL_DATE_TS").isNotNull())
         .groupBy("airport", F.to_date("FL_DATE_TS").alias("day"))
@@ -246,7 +255,7 @@ def hub_daily_operations(spark: SparkSession, tables_dir: str, hubs=DEFAULT_HUBS
 
 def hub_hourly_departure_profile(spark: SparkSession, tables_dir: str, hubs=DEFAULT_HUBS) -> DataFrame:
     """Scheduled departures, cancellations and mean delay per hub and scheduled hour."""
-    legs = hub_origin(with_delays(dedupe_legs(load_legs(spark, tables_dir))), hubs)
+    legs = hub_origin(with_delays(distinct_records(load_legs(spark, tables_dir))), hubs)
     legs = add_clock_minutes(legs, {"CRS_DEP_TIME": "_crs_dep_m"})
     return (
         legs.withColumn("hour", F.floor(F.col("_crs_dep_m") / 60).cast("int"))
@@ -262,12 +271,14 @@ def hub_hourly_departure_profile(spark: SparkSession, tables_dir: str, hubs=DEFA
 
 def route_on_time_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time arrival share (arrival delay at most 14 minutes) per route and month."""
-    legs = with_delays(with_flight_date(dedupe_legs(load_legs(spark, tables_dir))))
+    legs = with_delays(with_flight_date(distinct_records(load_legs(spark, tables_dir))))
     legs = legs.withColumn("origin", clean_code("ORIGIN")).withColumn("dest", clean_code("DEST"))
     operated = (F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0)
     agg = (
-        legs.where(F.col("origin").isNotNull() & F.col("dest").isNotNull() & F.col("YEAR").isNotNull()
-                   & F.col("MONTH").isNotNull())
+        # Cleaning keeps nullness and YEAR/MONTH are null exactly when the date
+        # is, so the cheapest equivalent tests are used: filters on derived
+        # columns are pushed down to the scan with their expressions inlined.
+        legs.where(F.col("ORIGIN").isNotNull() & F.col("DEST").isNotNull() & F.col("FL_DATE_TS").isNotNull())
         .groupBy("origin", "dest", "YEAR", "MONTH")
         .agg(
             F.count_if(operated).alias("operated"),
@@ -289,7 +300,7 @@ def delay_percentiles_approx(spark: SparkSession, tables_dir: str, hubs=DEFAULT_
     """
     legs = hub_origin(with_delays(with_flight_date(load_legs(spark, tables_dir))), hubs)
     return (
-        legs.where(F.col("airport").isNotNull() & F.col("dep_delay").isNotNull() & F.col("MONTH").isNotNull())
+        legs.where(F.col("airport").isNotNull() & F.col("dep_delay").isNotNull() & F.col("FL_DATE_TS").isNotNull())
         .groupBy("airport", "YEAR", "MONTH")
         .agg(
             F.count(F.lit(1)).alias("n"),
