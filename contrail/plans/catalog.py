@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contrail.plans import enrichment, flights, positions, segments, weather
+from contrail.plans import enrichment, flights, positions, segments, streams, weather
 
 JOBS = {
         # flight records
@@ -71,4 +71,8 @@ JOBS = {
         "flight_track_summary": positions.flight_track_summary,
         "route_speed_profile": positions.route_speed_profile,
         "distinct_flights_per_route_approx": positions.distinct_flights_per_route_approx,
+        # streaming
+        "position_stream_ingest": streams.position_stream_ingest,
+        "weather_stream_buckets": streams.weather_stream_buckets,
+        "flight_stream_weather": streams.flight_stream_weather,
 }

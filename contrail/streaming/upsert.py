@@ -1,0 +1,51 @@
+"""Keep-first upserts into day-partitioned Parquet tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from contrail.session import checkpoint_dir, path_exists
+
+
+def upsert_keep_first(spark: SparkSession, updates: DataFrame, table_path: str, keys, order, partition_col: str) -> None:
+    """Merge ``updates`` into the table so each key keeps its least-``order`` row.
+
+    Only partitions present in ``updates`` are read and rewritten. The merge
+    is idempotent: applying the same updates twice leaves the table as after
+    the first time.
+    """
+    _merge(spark, updates, table_path, keys, order, partition_col, prefer_new=False)
+
+
+def upsert_replace(spark: SparkSession, updates: DataFrame, table_path: str, keys, partition_col: str) -> None:
+    """Merge ``updates`` into the table, an update replacing the stored row of its key."""
+    _merge(spark, updates, table_path, keys, None, partition_col, prefer_new=True)
+
+
+def _merge(spark, updates, table_path, keys, order, partition_col, prefer_new):
+    checkpoint_dir(spark)
+    updates = updates.checkpoint()
+    if updates.isEmpty():
+        return
+    if path_exists(spark, table_path):
+        stored = spark.read.parquet(table_path)
+        touched = updates.select(partition_col).distinct()
+        current = stored.join(touched, partition_col, "left_semi").select(*updates.columns)
+        both = updates.withColumn("_new", F.lit(1)).unionByName(current.withColumn("_new", F.lit(0)))
+    else:
+        both = updates.withColumn("_new", F.lit(1))
+    if prefer_new:
+        rank_order = [F.col("_new").desc()]
+    else:
+        rank_order = [F.col(c) if isinstance(c, str) else c for c in order] + [F.col("_new").asc()]
+    w = Window.partitionBy(*keys).orderBy(*rank_order)
+    merged = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_new")
+    # Materialise before overwriting the partitions it was read from.
+    merged = merged.checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(table_path)
+    )
