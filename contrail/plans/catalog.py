@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contrail.plans import enrichment, flights, positions, segments, streams, weather
+from contrail.plans import enrichment, flights, models, positions, segments, streams, weather
 
 JOBS = {
         # flight records
@@ -71,6 +71,10 @@ JOBS = {
         "flight_track_summary": positions.flight_track_summary,
         "route_speed_profile": positions.route_speed_profile,
         "distinct_flights_per_route_approx": positions.distinct_flights_per_route_approx,
+        # cross-source matching and models
+        "track_to_leg_matching": models.track_to_leg_matching,
+        "cancellation_risk_model": models.cancellation_risk_model,
+        "arrival_time_model": models.arrival_time_model,
         # streaming
         "position_stream_ingest": streams.position_stream_ingest,
         "weather_stream_buckets": streams.weather_stream_buckets,
