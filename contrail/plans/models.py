@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,6 +33,20 @@ from contrail.plans import flights as fl
 from contrail.plans import positions as ps
 
 
+def _with_numeric_features(df: DataFrame, cols) -> tuple[DataFrame, list]:
+    """Zero-filled numeric features plus a missing-value indicator for each.
+
+    Unlike mean or median imputation this needs no fitting pass and works
+    when a measure is missing everywhere.
+    """
+    names = []
+    for c in cols:
+        df = df.withColumn(f"{c}_v", F.coalesce(F.col(c).cast("double"), F.lit(0.0))).withColumn(
+            f"{c}_missing", F.col(c).isNull().cast("double"))
+        names += [f"{c}_v", f"{c}_missing"]
+    return df, names
+
+
 def _split(id_col: str, test_share: int = 20) -> F.Column:
     """``test`` for about ``test_share`` percent of ids, chosen by hash."""
     return F.when(F.pmod(F.xxhash64(F.col(id_col)), F.lit(100)) < test_share, F.lit("test")).otherwise(F.lit("train"))
@@ -112,20 +126,19 @@ def cancellation_risk_model(spark: SparkSession, tables_dir: str, reg: float = 0
     """Every flight scored with its learned cancellation probability.
 
     Logistic regression on one-hot route and sky-cover categories and
-    imputed numeric schedule and weather features, fitted on the training
+    numeric schedule and weather features (zero-filled, with missing flags), fitted on the training
     side of flights with a known outcome. Columns: ``leg_id``,
     ``cancel_prob``, ``CANCELLED`` (the outcome, null if unknown), ``split``.
     """
-    feats = cancellation_features(spark, tables_dir)
+    feats, numeric = _with_numeric_features(cancellation_features(spark, tables_dir), _RISK_NUMERIC)
     train = feats.where((F.col("split") == "train") & F.col("label").isin(0.0, 1.0))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    imputed = [f"{c}_i" for c in _RISK_NUMERIC]
-    stages = [Imputer(inputCols=list(_RISK_NUMERIC), outputCols=imputed, strategy="median")]
+    stages = []
     for c in _RISK_CATEGORIES:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
     stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in _RISK_CATEGORIES],
                                 outputCols=[f"{c}_vec" for c in _RISK_CATEGORIES], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=imputed + [f"{c}_vec" for c in _RISK_CATEGORIES], outputCol="features"))
+    stages.append(VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in _RISK_CATEGORIES], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter))
     model = Pipeline(stages=stages).fit(train)
     train.unpersist()
@@ -211,10 +224,9 @@ def arrival_time_model(spark: SparkSession, tables_dir: str, max_iter: int = 30)
     elapsed = (F.unix_seconds("timestamp") - F.unix_seconds("track_first_seen")) / 60.0
     ex = ex.withColumn("elapsed_min", elapsed).join(route_durations(ex), ["orig_iata", "dest_iata"], "left")
     ex = ex.withColumn("route_left_min", F.col("_route_minutes") - F.col("elapsed_min"))
-    num = ["alt", "gspeed", "dist_km", "to_go_min", "elapsed_min", "route_left_min"]
+    ex, numeric = _with_numeric_features(ex, ["alt", "gspeed", "dist_km", "to_go_min", "elapsed_min", "route_left_min"])
     stages = [
-        Imputer(inputCols=num, outputCols=[f"{c}_i" for c in num], strategy="median"),
-        VectorAssembler(inputCols=[f"{c}_i" for c in num], outputCol="features"),
+        VectorAssembler(inputCols=numeric, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="minutes_left", maxIter=max_iter, maxDepth=5, seed=7),
     ]
     model = Pipeline(stages=stages).fit(ex.where(F.col("split") == "train"))
