@@ -71,6 +71,9 @@ JOBS = {
         "flight_track_summary": positions.flight_track_summary,
         "route_speed_profile": positions.route_speed_profile,
         "distinct_flights_per_route_approx": positions.distinct_flights_per_route_approx,
+        "position_gap_report": positions.position_gap_report,
+        "route_month_delay_by_aircraft": enrichment.route_month_delay_by_aircraft,
+        "weather_delay_by_visibility": enrichment.weather_delay_by_visibility,
         # cross-source matching and models
         "track_to_leg_matching": models.track_to_leg_matching,
         "cancellation_risk_model": models.cancellation_risk_model,

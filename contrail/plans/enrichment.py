@@ -66,9 +66,18 @@ def backfill_codes(df: DataFrame, types: DataFrame, code_col: str = "AIRCRAFT_TY
     return out.withColumn(code_col, new).drop("_dk", "_code")
 
 
-def aircraft_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flight legs with padded clocks, YEAR/MONTH, DESCRIPTION and AIRCRAFT_TYPE (all columns kept)."""
+def aircraft_enriched(spark: SparkSession, tables_dir: str, with_delays: bool = False,
+                      dedupe: bool = False) -> DataFrame:
+    """Flight legs with padded clocks, YEAR/MONTH, DESCRIPTION and AIRCRAFT_TYPE (all columns kept).
+
+    With ``dedupe`` repeated deliveries of a raw record are dropped first;
+    with ``with_delays`` the delays are computed from the raw clocks.
+    """
     legs = fl.load_legs(spark, tables_dir)
+    if dedupe:
+        legs = fl.dedupe_legs(legs)
+    if with_delays:
+        legs = fl.with_delays(legs)
     for c in fl.CLOCK_COLUMNS:
         legs = legs.withColumn(c, pad_clock(c))
     legs = fl.with_flight_date(legs).drop("FL_DATE_TS")
@@ -210,3 +219,42 @@ def full_flight_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def full_flight_enrichment_job(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Write the final flight table once."""
     write_table(full_flight_enrichment(spark, tables_dir), out_path)
+
+
+# ------------------------------------------------------------ added reports
+
+VISIBILITY_BANDS = ((1.0, "below 1 mi"), (3.0, "1 to 3 mi"), (5.0, "3 to 5 mi"))
+
+
+def route_month_delay_by_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights and mean departure/arrival delay per aircraft description and month.
+
+    Uses the route-month aircraft description of each flight (repeated
+    deliveries count once) and delays from the raw clock times.
+    """
+    df = aircraft_enriched(spark, tables_dir, with_delays=True, dedupe=True)
+    return (
+        df.where(F.col("DESCRIPTION").isNotNull() & (F.col("DESCRIPTION") != "") & F.col("YEAR").isNotNull())
+        .groupBy("DESCRIPTION", "YEAR", "MONTH")
+        .agg(F.count(F.lit(1)).alias("flights"), F.avg("dep_delay").alias("avg_dep_delay"),
+             F.avg("arr_delay").alias("avg_arr_delay"))
+    )
+
+
+def weather_delay_by_visibility(spark: SparkSession, tables_dir: str, hubs=DEFAULT_HUBS) -> DataFrame:
+    """Delayed and cancelled share of hub departures per departure visibility band."""
+    df = fl.with_delays(weather_enriched(spark, tables_dir, measures=("vsby",)))
+    band = F.when(F.col("DEP_vsby").isNull(), F.lit("unknown"))
+    for limit, label in VISIBILITY_BANDS:
+        band = band.when(F.col("DEP_vsby") < limit, F.lit(label))
+    band = band.otherwise(F.lit("5 mi or more"))
+    return (
+        df.where(F.col("ORIGIN").isin(list(hubs)))
+        .groupBy(F.col("ORIGIN").alias("airport"), band.alias("visibility"))
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            (F.count_if(F.col("CANCELLED") == 1) / F.count(F.lit(1))).alias("cancelled_share"),
+            (F.count_if(F.col("dep_delay") >= 15) / F.count(F.lit(1))).alias("delayed_share"),
+            F.avg("dep_delay").alias("avg_dep_delay"),
+        )
+    )

@@ -15,6 +15,7 @@ def build_session(app: str = "contrail", master: str | None = None, shuffle_part
     * session time zone UTC, so instants and naive times print alike;
     * adaptive execution on (runtime broadcast of small join sides, skew
       splitting, partition coalescing);
+    * checkpoint files removed once nothing references them;
     * the web UI off.
     """
     b = SparkSession.builder.appName(app)
@@ -27,6 +28,7 @@ def build_session(app: str = "contrail", master: str | None = None, shuffle_part
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
