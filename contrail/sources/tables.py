@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Column whose hash spreads each table's rows when a scan yields too few
@@ -13,20 +14,36 @@ SPREAD_KEYS = {
     "pos_responses": "request_id",
 }
 
+# Largest stored size of a table that is kept spread in memory (and disk).
+SMALL_TABLE_BYTES = 1 << 30
+
+
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return int(p.getFileSystem(conf).getContentSummary(p).getLength())
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one stored table. Projection and filters reach the Parquet scan.
 
-    A large table stored as few row groups gives fewer scan tasks than the
-    cluster has cores, and then the parsing-heavy steps run on one or two
-    cores. In that case (and only then) the rows are hash-partitioned by the
-    table's id column into ``defaultParallelism`` parts. With many files or
-    row groups, as at scale, the scan is used as it is.
+    A table stored as fewer row groups than the cluster has cores gives too
+    few scan tasks, and the parsing-heavy steps would then run on one or two
+    cores. Such a table is hash-partitioned by its id column into
+    ``defaultParallelism`` parts; when it is also small (at most
+    ``SMALL_TABLE_BYTES`` stored) the spread copy is persisted, so that
+    filters on parsed columns run on the spread rows and later jobs of the
+    session reuse it. Lost cached blocks are recomputed from the files.
+    Well-split inputs, as at scale, are read as they are.
     """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
     key = SPREAD_KEYS.get(name)
     if spread and key:
         target = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < target:
             df = df.repartition(target, key)
+            if _stored_bytes(spark, path) <= SMALL_TABLE_BYTES:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
     return df

@@ -24,7 +24,16 @@ def test_plan_stays_in_the_jvm_without_pair_joins(spark, data_root, name):
     assert not [k for k in FORBIDDEN if k in plan]
 
 
-def test_two_column_filter_reads_three_columns(spark, data_root):
-    plan = explain(spark, JOBS["flight_hub_filter"](spark, os.path.join(data_root, "sf0.001")))
+def test_two_column_filter_reads_three_columns_of_a_split_table(spark, data_root, tmp_path):
+    # A table stored as many files, as at scale: read as it is, with pruning at the scan.
+    legs = spark.read.parquet(os.path.join(data_root, "sf0.001", "flight_legs.parquet"))
+    legs.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(str(tmp_path / "flight_legs.parquet"))
+    plan = explain(spark, JOBS["flight_hub_filter"](spark, str(tmp_path)))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas == ["leg_id:bigint,ORIGIN:string,DEST:string"]
+    assert "InMemoryRelation" not in plan
+
+
+def test_small_single_file_table_is_spread_and_cached(spark, data_root):
+    plan = explain(spark, JOBS["flight_hub_filter"](spark, os.path.join(data_root, "sf0.001")))
+    assert "InMemoryRelation" in plan and "REPARTITION_BY_NUM" in plan
