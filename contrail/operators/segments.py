@@ -36,6 +36,14 @@ def resolve_aliases(columns, aliases=SEGMENT_ALIASES) -> dict:
             for logical, names in aliases.items()}
 
 
+def require_columns(df: DataFrame, source: str, aliases=SEGMENT_ALIASES, required=REQUIRED) -> None:
+    """Fail naming ``source`` when a required logical column has no alias among its columns."""
+    found = resolve_aliases(df.columns, aliases)
+    missing = [lg for lg in required if not found.get(lg)]
+    if missing:
+        raise ValueError(f"{source} has no column for {missing}")
+
+
 def canonical_scan(df: DataFrame, aliases=SEGMENT_ALIASES, required=REQUIRED, keep=ID_COLUMNS,
                    pass_through=PASS_THROUGH, tokens=NULL_TOKENS, source: str | None = None) -> DataFrame:
     """One row per input row with canonical logical columns as raw text.
@@ -43,10 +51,8 @@ def canonical_scan(df: DataFrame, aliases=SEGMENT_ALIASES, required=REQUIRED, ke
     Missing-value markers become null first. A required logical column with
     no alias among the columns is an error naming ``source``.
     """
+    require_columns(df, source or "input", aliases, required)
     found = resolve_aliases(df.columns, aliases)
-    missing = [lg for lg in required if not found.get(lg)]
-    if missing:
-        raise ValueError(f"{source or 'input'} has no column for {missing}")
 
     def cleaned(c):
         return null_tokens_to_null(F.col(f"`{c}`"), tokens)
@@ -94,3 +100,32 @@ def check_layout(df: DataFrame, aliases=SEGMENT_ALIASES, required=REQUIRED) -> N
     if rows:
         detail = ", ".join(f"{r.src_file}: {r.logical}" for r in rows)
         raise ValueError(f"segment files lack required columns: {detail}")
+
+
+def union_by_name(frames, index_col: str = "input_index"):
+    """Append inputs in order, aligning columns by name (gaps are null).
+
+    Each row is tagged with its input's position so that "input order"
+    stays well defined after the union.
+    """
+    from pyspark.sql import functions as F
+
+    out = None
+    for i, df in enumerate(frames):
+        tagged = df.withColumn(index_col, F.lit(i))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    if out is None:
+        raise ValueError("nothing to union")
+    return out
+
+
+def conform_columns(df, schema):
+    """Select ``schema``'s columns in its order, adding absent ones as typed nulls."""
+    from pyspark.sql import functions as F
+
+    present = {c.lower(): c for c in df.columns}
+    return df.select(*[
+        F.col(f"`{present[f.name.lower()]}`").cast(f.dataType).alias(f.name) if f.name.lower() in present
+        else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])

@@ -29,6 +29,10 @@ def observation_scan(obs: DataFrame, station: str = "station", valid: str = "val
     missing = [c for c in (station, valid) if c.lower() not in lower]
     if missing:
         raise ValueError(f"weather observations lack column(s) {missing}")
+    if dict(obs.dtypes)[valid] != "string":
+        # Already a time (for instance inferred from a CSV export): kept as a naive time.
+        return obs.withColumn(station, clean_code(station)).withColumn(
+            valid, F.col(valid).cast("timestamp_ntz")).where(F.col(valid).isNotNull())
     return (
         obs.withColumn(station, clean_code(station))
         .withColumn("_valid_text", strip(valid))

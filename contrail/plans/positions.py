@@ -77,6 +77,14 @@ def route_batches(spark: SparkSession, tables_dir: str, size: int = 15) -> DataF
     return batches(read_table(spark, tables_dir, "route_list"), size)
 
 
+def snapshot_grid(spark: SparkSession, start: str, end: str, step_seconds: int) -> DataFrame:
+    """Snapshot times (epoch seconds, UTC) from ``start`` to ``end`` inclusive; none if start is after end."""
+    t0, t1 = epoch_seconds(start), epoch_seconds(end)
+    if t0 > t1:
+        return spark.createDataFrame([], "tick long")
+    return spark.range(t0, t1 + 1, step_seconds).select(F.col("id").alias("tick"))
+
+
 def request_plan(spark: SparkSession, tables_dir: str, start: str = "2024-01-01 00:00:00",
                  end: str = "2024-01-01 23:59:59", step_seconds: int = 1800, size: int = 15,
                  box=CONTINENTAL_BOX, row_limit: int = 1000) -> DataFrame:
