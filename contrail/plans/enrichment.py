@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import DEFAULT_HUBS
-from contrail.functions import clean_code, description_key, pad_clock, to_number
+from contrail.functions import add_flight_date, clean_code, description_key, pad_clock, to_number
 from contrail.operators.lookups import reverse_lookup
 from contrail.operators.ordering import keep_first
 from contrail.operators.weather import MEASURES, attach_weather
@@ -138,7 +138,7 @@ def aircraft_coverage_by_month(spark: SparkSession, tables_dir: str, carrier: st
 def prepare_for_weather(legs: DataFrame) -> DataFrame:
     """Clean airports, parse the date (YEAR/MONTH only if absent) and round event times."""
     df = legs.withColumn("ORIGIN", clean_code("ORIGIN")).withColumn("DEST", clean_code("DEST"))
-    df = fl.add_flight_date(df)
+    df = add_flight_date(df)
     if "YEAR" not in df.columns or "MONTH" not in df.columns:
         df = df.withColumn("YEAR", F.year("FL_DATE_TS").cast("int")).withColumn("MONTH", F.month("FL_DATE_TS").cast("int"))
     return fl.with_event_times(df)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from contrail import DEFAULT_CARRIER, DEFAULT_HUBS
 from contrail.operators.segments import canonical_scan, require_columns, union_by_name
 from contrail.operators.weather import attach_weather, weather_buckets as bucketize, observation_scan
+from contrail.functions import pad_clock
 from contrail.plans import enrichment as en
 from contrail.plans import flights as fl
 from contrail.plans.segments import summarize
@@ -92,7 +93,7 @@ def flight_aircraft_from_files(spark: SparkSession, flight_paths, summary: DataF
     """Flights from export files with route-month aircraft types, restricted to hub pairs."""
     legs = read_flight_export(spark, flight_paths)
     for c in fl.CLOCK_COLUMNS:
-        legs = legs.withColumn(c, fl.pad_clock(c))
+        legs = legs.withColumn(c, pad_clock(c))
     legs = fl.with_flight_date(legs).drop("FL_DATE_TS")
     joined = en.join_route_month(legs, en.first_per_route_month(summary), ["DESCRIPTION"])
     joined = joined.withColumn("AIRCRAFT_TYPE", F.lit(None).cast("string"))

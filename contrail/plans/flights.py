@@ -17,7 +17,6 @@ from contrail.functions import (
     clean_code,
     compose_event_time,
     pad_clock,
-    parse_flight_date,
 )
 from contrail.operators.ordering import keep_first
 from contrail.sources import read_table

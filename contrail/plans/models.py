@@ -18,14 +18,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail import DEFAULT_HUBS
 from contrail.functions import add_clock_minutes, clean_code, utc_date
 from contrail.operators.ordering import keep_first
 from contrail.plans import enrichment as en
@@ -248,5 +247,3 @@ def arrival_model_errors(scored: DataFrame) -> dict:
                    F.count(F.lit(1)).alias("n")).first()
     return {"model_mae": row.model, "eta_mae": row.eta, "n": row.n}
 
-
-__all__ = ["RegressionEvaluator", "DEFAULT_HUBS"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -88,4 +87,4 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-__all__ = ["build_session", "checkpoint_dir", "work_path", "local_path", "path_exists", "list_dirs", "os"]
+__all__ = ["build_session", "checkpoint_dir", "work_path", "local_path", "path_exists", "list_dirs"]

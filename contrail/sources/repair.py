@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The 13 positional columns of an on-time export.
 FLIGHT_COLUMNS = (
@@ -66,4 +65,4 @@ def _field_count(line):
     return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
 
 
-__all__ = ["repair_flight_files", "FLIGHT_COLUMNS", "T"]
+__all__ = ["repair_flight_files", "FLIGHT_COLUMNS"]
