@@ -204,11 +204,16 @@ def position_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str) -> N
     write_table(failed_request_report(spark, tables_dir), f"{out_dir}/failed_requests")
 
 
+# Column order of exported records: identity, time and place first, then the other API fields.
+EXPORT_FIELDS = ("fr24_id", "timestamp", "lat", "lon", "alt", "callsign",
+                 *[f for f in RECORD_FIELDS if f not in ("fr24_id", "timestamp", "lat", "lon", "alt", "callsign")])
+
+
 def position_record_schema() -> T.StructType:
     """Schema of an exported position record: the API fields, typed."""
     types = {"lat": T.DoubleType(), "lon": T.DoubleType(), "track": T.LongType(), "alt": T.LongType(),
              "gspeed": T.LongType(), "vspeed": T.LongType(), "timestamp": T.TimestampType(), "eta": T.TimestampType()}
-    return T.StructType([T.StructField(f, types.get(f, T.StringType())) for f in RECORD_FIELDS])
+    return T.StructType([T.StructField(f, types.get(f, T.StringType())) for f in EXPORT_FIELDS])
 
 
 def export_positions_csv(spark: SparkSession, json_path: str, csv_path: str) -> DataFrame:
@@ -228,7 +233,7 @@ def export_positions_csv(spark: SparkSession, json_path: str, csv_path: str) ->
 def positions_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingested positions exported as JSON records, then converted to a headered CSV folder."""
     base = work_path(spark, "positions-export")
-    write_json_lines(ingest(load_responses(spark, tables_dir)).select(*RECORD_FIELDS), f"{base}/json")
+    write_json_lines(ingest(load_responses(spark, tables_dir)).select(*EXPORT_FIELDS), f"{base}/json")
     return export_positions_csv(spark, f"{base}/json", f"{base}/csv")
 
 

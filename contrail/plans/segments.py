@@ -75,7 +75,7 @@ def segment_canonical_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment exports read into canonical columns aligned by name across files."""
     return canonical_segments(spark, tables_dir).select(
         "seg_id", "src_file", "line_no", "UNIQUE_CARRIER", "ORIGIN", "DEST", "YEAR", "MONTH", "AIRCRAFT_TYPE",
-        "DEPARTURES_PERFORMED", "SEATS", "PASSENGERS", "DISTANCE",
+        "PASSENGERS", "DEPARTURES_PERFORMED", "SEATS", "DISTANCE",
     )
 
 
