@@ -7,6 +7,7 @@ plus ``leg_id``, ``src_file`` and ``line_no``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -318,9 +319,12 @@ def flight_file_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flight_file_repair_job(spark: SparkSession, tables_dir: str, out_path: str, report_path: str) -> None:
     """Write the repaired flights and a report of lines with a wrong field count."""
-    rows = repair_flight_files(read_table(spark, tables_dir, "flight_files"))
-    write_table(rows.drop("n_fields"), out_path)
-    bad = rows.where(F.col("n_fields") != len(FLIGHT_COLUMNS)).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("bad_lines"), F.min("line_no").alias("first_bad_line")
-    )
-    write_table(bad, report_path)
+    rows = repair_flight_files(read_table(spark, tables_dir, "flight_files")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(rows.drop("n_fields"), out_path)
+        bad = rows.where(F.col("n_fields") != len(FLIGHT_COLUMNS)).groupBy("file_name").agg(
+            F.count(F.lit(1)).alias("bad_lines"), F.min("line_no").alias("first_bad_line")
+        )
+        write_table(bad, report_path)
+    finally:
+        rows.unpersist()

@@ -10,6 +10,7 @@ table with per-request accounting.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -197,11 +198,27 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def position_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write positions (JSON Lines), per-request counts and failed requests under ``out_dir``."""
+    """Write positions (JSON Lines), per-request counts and failed requests under ``out_dir``.
+
+    Bodies are parsed once: the unnested records and the kept records are
+    persisted for the three outputs and released afterwards.
+    """
     responses = load_responses(spark, tables_dir)
-    write_json_lines(ingest(responses), f"{out_dir}/positions")
-    write_table(ingest_counts(spark, tables_dir), f"{out_dir}/counts")
-    write_table(failed_request_report(spark, tables_dir), f"{out_dir}/failed_requests")
+    requests = resolve_requests(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = unnested(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = dedupe_positions(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rest = [f for f in RECORD_FIELDS if f not in POSITION_COLUMNS]
+        write_json_lines(typed_positions(kept).select(*POSITION_COLUMNS, *rest), f"{out_dir}/positions")
+        write_table(count_records(requests, raw, kept), f"{out_dir}/counts")
+        routes = responses.select("request_id", "routes").dropDuplicates(["request_id"])
+        failed = requests.where(~F.col("ok")).join(routes, "request_id").select(
+            "request_id", "run_id", "batch_no", "tick", "routes", "statuses",
+            F.size(F.split("routes", ",")).cast("int").alias("n_routes"))
+        write_table(failed, f"{out_dir}/failed_requests")
+    finally:
+        for df in (kept, raw, requests):
+            df.unpersist()
 
 
 # Column order of exported records: identity, time and place first, then the other API fields.

@@ -142,3 +142,27 @@ def test_position_gap_report_matches_python(spark, sf):
         span = list(range(min(ticks), max(ticks) + 1, step)) if step else sorted(ticks)
         expected[(run, fid)] = (len(ticks), len(span), sorted(set(span) - ticks))
     assert got == expected
+
+
+def test_position_ingest_job_writes_three_outputs(spark, odd, tmp_path):
+    out = str(tmp_path / "ingest")
+    positions.position_ingest_job(spark, odd, out)
+    written = spark.read.schema(positions.position_ingest(spark, odd).schema).json(f"{out}/positions")
+    expected = positions.position_ingest(spark, odd)
+    assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
+    counts = spark.read.parquet(f"{out}/counts")
+    assert counts.exceptAll(positions.ingest_counts(spark, odd)).count() == 0
+    failed = spark.read.parquet(f"{out}/failed_requests")
+    assert failed.exceptAll(positions.failed_request_report(spark, odd)).count() == 0
+
+
+def test_repair_and_summary_jobs_write_their_tables(spark, odd, tmp_path):
+    flights.flight_file_repair_job(spark, odd, str(tmp_path / "repaired"), str(tmp_path / "bad_lines"))
+    repaired = spark.read.parquet(str(tmp_path / "repaired"))
+    assert repaired.exceptAll(flights.flight_file_repair(spark, odd)).count() == 0
+    assert repaired.count() == flights.flight_file_repair(spark, odd).count()
+    spark.read.parquet(str(tmp_path / "bad_lines")).collect()
+    segments.segment_summary_merge_job(spark, odd, str(tmp_path / "summary"))
+    summary = spark.read.parquet(str(tmp_path / "summary")).select(*segments.SUMMARY_COLUMNS)
+    assert summary.exceptAll(segments.segment_summary_merge(spark, odd)).count() == 0
+    assert summary.count() == segments.segment_summary_merge(spark, odd).count()
