@@ -90,3 +90,15 @@ def test_description_key(spark):
 
 def test_to_number(spark):
     assert one_col(spark, ["01", "1", "1.0", " 2023.0 ", "x", None], to_number) == [1.0, 1.0, 1.0, 2023.0, None, None]
+
+
+def test_times_keep_their_clock_reading_in_any_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2023-03-12 does not exist in New York (clocks jump to 03:00).
+        obs = one_col(spark, ["2023-03-12 02:30"], parse_observation_time)
+        day = one_col(spark, ["3/12/2023 2:30:00 AM", "2023-03-12"], parse_flight_date)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert obs == [dt.datetime(2023, 3, 12, 2, 30)]
+    assert day == [dt.datetime(2023, 3, 12, 2, 30), dt.datetime(2023, 3, 12)]
