@@ -6,7 +6,7 @@ local clock readings and are compared as written, without zone conversion.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.text import strip
@@ -23,9 +23,9 @@ FLIGHT_DATE_FORMATS = (
 # Layouts of observation times in weather exports.
 OBSERVATION_TIME_FORMATS = ("yyyy-MM-dd HH:mm", "yyyy-MM-dd'T'HH:mm:ss")
 
-# Shape a text must have to be read under a layout. Known layouts are then
-# built from their digit fields; any other layout a caller passes goes
-# through Spark's date parser.
+# Shape a text must have before a layout is tried. A failed parse is costly
+# (the parser throws), so texts that cannot match skip it; a text that can
+# parse under a layout always has its shape, so results are unchanged.
 LAYOUT_SHAPES = {
     "M/d/yyyy h:mm:ss a": r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$",
     "yyyy-M-d": r"^\d{4}-\d{1,2}-\d{1,2}$",
@@ -45,54 +45,33 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _field_time(s: Column, layout: str) -> Column | None:
-    """Build a naive time from the digit fields of a known layout, or None for other layouts.
+def _session_is_utc() -> bool:
+    session = SparkSession.getActiveSession()
+    zone = session.conf.get("spark.sql.session.timeZone") if session else "UTC"
+    return zone.upper() in ("UTC", "GMT", "Z", "ETC/UTC", "ETC/GMT", "+00:00")
 
-    No time zone is involved (so no daylight-saving gap can move a reading)
-    and an impossible date gives null instead of a parse failure.
+
+def _parse_layout(s: Column, layout: str) -> Column:
+    """Naive time of a text under one layout, or null.
+
+    Spark's parser reads a wall clock in the session time zone. Under UTC
+    that round-trips exactly, so the plain parse is used. In a zone with
+    daylight saving a reading inside the spring-forward gap would move, so
+    the text is pinned to UTC explicitly and turned into a naive time
+    through epoch microseconds.
     """
-    if layout == "yyyyMMdd":
-        parts = [F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2)]
-    else:
-        parts = None
-    tokens = F.regexp_extract_all(s, F.lit(r"(\d+|[AaPp][Mm])"), 1)
-
-    def tok(i):
-        return F.get(tokens, i)
-
-    zero = F.lit(0)
-    if layout in ("yyyy-M-d", "yyyy/M/d"):
-        y, mo, d, h, mi, sec = tok(0), tok(1), tok(2), zero, zero, zero
-    elif layout == "yyyyMMdd":
-        y, mo, d = parts
-        h = mi = sec = zero
-    elif layout == "yyyy-MM-dd'T'HH:mm:ss":
-        y, mo, d, h, mi, sec = tok(0), tok(1), tok(2), tok(3), tok(4), tok(5)
-    elif layout == "yyyy-MM-dd HH:mm":
-        y, mo, d, h, mi, sec = tok(0), tok(1), tok(2), tok(3), tok(4), zero
-    elif layout == "M/d/yyyy h:mm:ss a":
-        h12 = tok(3).cast("int")
-        pm = F.upper(tok(6)) == "PM"
-        h = F.when(h12.between(1, 12), h12 % 12 + F.when(pm, 12).otherwise(0))
-        y, mo, d, mi, sec = tok(2), tok(0), tok(1), tok(4), tok(5)
-    else:
-        return None
-    sec = sec.cast("int")
-    built = F.try_make_timestamp_ntz(y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"),
-                                     sec)
-    return F.when(sec < 60, built)
+    if _session_is_utc():
+        return F.try_to_timestamp(s, F.lit(layout)).cast("timestamp_ntz")
+    instant = F.try_to_timestamp(F.concat(s, F.lit(" Z")), F.lit(layout + " X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
 def _first_format(s: Column, formats) -> Column:
     tries = []
     for f in formats:
+        parsed = _parse_layout(s, f)
         shape = LAYOUT_SHAPES.get(f)
-        built = _field_time(s, f) if shape else None
-        if built is None:
-            parsed = F.try_to_timestamp(s, F.lit(f)).cast("timestamp_ntz")
-            tries.append(F.when(s.rlike(shape), parsed) if shape else parsed)
-        else:
-            tries.append(F.when(s.rlike(shape), built))
+        tries.append(F.when(s.rlike(shape), parsed) if shape else parsed)
     return F.coalesce(*tries)
 
 

@@ -80,7 +80,7 @@ def aircraft_enriched(spark: SparkSession, tables_dir: str, with_delays: bool =
         legs = fl.with_delays(legs)
     for c in fl.CLOCK_COLUMNS:
         legs = legs.withColumn(c, pad_clock(c))
-    legs = fl.with_flight_date(legs).drop("FL_DATE_TS")
+    legs = fl.with_flight_date(legs)
     summary = first_per_route_month(sg.segment_summary(spark, tables_dir))
     joined = join_route_month(legs, summary, ["DESCRIPTION"])
     joined = joined.withColumn("AIRCRAFT_TYPE", F.lit(None).cast("string"))
@@ -136,9 +136,10 @@ def aircraft_coverage_by_month(spark: SparkSession, tables_dir: str, carrier: st
 # -------------------------------------------------------------------- weather
 
 def prepare_for_weather(legs: DataFrame) -> DataFrame:
-    """Clean airports, parse the date (YEAR/MONTH only if absent) and round event times."""
+    """Clean airports, parse the date (unless already parsed; YEAR/MONTH only if absent) and round event times."""
     df = legs.withColumn("ORIGIN", clean_code("ORIGIN")).withColumn("DEST", clean_code("DEST"))
-    df = add_flight_date(df)
+    if "FL_DATE_TS" not in df.columns:
+        df = add_flight_date(df)
     if "YEAR" not in df.columns or "MONTH" not in df.columns:
         df = df.withColumn("YEAR", F.year("FL_DATE_TS").cast("int")).withColumn("MONTH", F.month("FL_DATE_TS").cast("int"))
     return fl.with_event_times(df)
