@@ -56,6 +56,35 @@ def ingest(responses: DataFrame) -> DataFrame:
     return typed.select(*POSITION_COLUMNS, *rest)
 
 
+def ingest_filtered(responses: DataFrame, box=None, limit: int | None = None, dedupe: bool = True,
+                    **attribute_lists) -> DataFrame:
+    """Landed responses to positions with the collection filters applied.
+
+    ``limit`` keeps the first records of each request in array order,
+    ``box`` (north, south, west, east) keeps positions inside it, edges
+    included, ``attribute_lists`` restrict routes, operators, liveries,
+    flights, callsigns or registrations, and ``dedupe`` keeps the first
+    record per flight id and timestamp. Filters apply before the dedupe, as
+    they would on the server.
+    """
+    records = unnested(responses)
+    if limit is not None:
+        records = limit_per_group(records, limit)
+    if box is not None or attribute_lists:
+        typed = records.withColumn("_lat", F.col("lat").try_cast("double")).withColumn(
+            "_lon", F.col("lon").try_cast("double"))
+        if box is not None:
+            north, south, west, east = box
+            typed = bbox_filter(typed, north, south, west, east, lat="_lat", lon="_lon")
+        if attribute_lists:
+            typed = attribute_filter(typed, **attribute_lists)
+        records = typed.drop("_lat", "_lon")
+    if dedupe:
+        records = dedupe_positions(records)
+    rest = [f for f in RECORD_FIELDS if f not in POSITION_COLUMNS]
+    return typed_positions(records).select(*POSITION_COLUMNS, *rest)
+
+
 # ---------------------------------------------------------------- planning
 
 def batches(route_list: DataFrame, size: int = 15) -> DataFrame:

@@ -166,3 +166,20 @@ def test_repair_and_summary_jobs_write_their_tables(spark, odd, tmp_path):
     summary = spark.read.parquet(str(tmp_path / "summary")).select(*segments.SUMMARY_COLUMNS)
     assert summary.exceptAll(segments.segment_summary_merge(spark, odd)).count() == 0
     assert summary.count() == segments.segment_summary_merge(spark, odd).count()
+
+
+def test_filtered_ingest_composes_limit_box_routes_and_dedupe(spark, sf):
+    responses = positions.load_responses(spark, sf)
+    everything = positions.ingest_filtered(responses)
+    assert everything.exceptAll(positions.position_ingest(spark, sf)).count() == 0
+    undeduped = positions.ingest_filtered(responses, dedupe=False)
+    assert undeduped.count() == positions.response_unnest(spark, sf).count()
+    limited = positions.ingest_filtered(responses, limit=5, dedupe=False)
+    assert limited.count() == positions.snapshot_limit(spark, sf).count()
+    boxed = positions.ingest_filtered(responses, box=positions.CONTINENTAL_BOX, dedupe=False)
+    assert boxed.count() == positions.position_bbox_filter(spark, sf).count()
+    routes = spark.read.parquet(f"{sf}/route_list.parquet")
+    chosen = positions.ingest_filtered(responses, dedupe=False, routes=routes, operating_as=["AAL"])
+    assert chosen.count() == positions.position_attribute_filter(spark, sf).count()
+    assert positions.ingest_filtered(responses, box=positions.CONTINENTAL_BOX).where(
+        "lat < 24.5 or lat > 50 or lon < -125 or lon > -66").count() == 0
