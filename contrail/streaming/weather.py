@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.weather import MEASURES, observation_scan, weather_buckets
 from contrail.streaming.upsert import upsert_replace
+from contrail.streaming import start_query
 
 
 def bucket_updates(observations: DataFrame, measures=MEASURES) -> DataFrame:
@@ -22,7 +23,7 @@ def bucket_updates(observations: DataFrame, measures=MEASURES) -> DataFrame:
 
 
 def start_bucket_stream(spark: SparkSession, observations: DataFrame, table_path: str, checkpoint_path: str,
-                        measures=MEASURES, available_now: bool = True):
+                        measures=MEASURES, available_now: bool = True, partitions: int | None = None):
     """Start the bucket stream; returns the running query.
 
     Buckets are never dropped, so the state holds one entry per bucket.
@@ -34,7 +35,7 @@ def start_bucket_stream(spark: SparkSession, observations: DataFrame, table_path
 
     w = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(merge)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return start_query(spark, w, partitions)
 
 
 def read_bucket_table(spark: SparkSession, table_path: str) -> DataFrame:
