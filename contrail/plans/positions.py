@@ -262,13 +262,15 @@ def position_record_schema() -> T.StructType:
     return T.StructType([T.StructField(f, types.get(f, T.StringType())) for f in EXPORT_FIELDS])
 
 
-def export_positions_csv(spark: SparkSession, json_path: str, csv_path: str) -> DataFrame:
+def export_positions_csv(spark: SparkSession, json_path: str, csv_path: str, array_files: bool = False) -> DataFrame:
     """Read position JSON records with an explicit schema and write them as CSV.
 
-    Returns the CSV read back with the same schema.
+    ``json_path`` holds JSON Lines, or with ``array_files`` files that each
+    hold one JSON array of records. Returns the CSV read back with the same
+    schema.
     """
     schema = position_record_schema()
-    records = read_json_records(spark, json_path, schema)
+    records = read_json_records(spark, json_path, schema, multiline=array_files)
     write_csv(records, csv_path)
     return (
         spark.read.schema(schema).option("header", "true").option("nullValue", "").option("escape", '"')

@@ -183,3 +183,22 @@ def test_filtered_ingest_composes_limit_box_routes_and_dedupe(spark, sf):
     assert chosen.count() == positions.position_attribute_filter(spark, sf).count()
     assert positions.ingest_filtered(responses, box=positions.CONTINENTAL_BOX).where(
         "lat < 24.5 or lat > 50 or lon < -125 or lon > -66").count() == 0
+
+
+def test_export_reads_a_json_array_file(spark, tmp_path):
+    import json
+
+    # Made-up records in the array layout a collection run saves.
+    records = [
+        {"fr24_id": "a1", "timestamp": "2024-01-01T00:00:00Z", "lat": 30.5, "lon": -90.25, "alt": 1000,
+         "callsign": 'AAL "1", test', "flight": "AA1"},
+        {"fr24_id": "b2", "timestamp": "2024-01-01T00:30:00Z", "lat": None, "lon": -91.0, "alt": None,
+         "callsign": None, "eta": "2024-01-01T02:00:00Z"},
+    ]
+    src = tmp_path / "positions.json"
+    src.write_text(json.dumps(records, indent=4))
+    back = positions.export_positions_csv(spark, str(src), str(tmp_path / "csv"), array_files=True)
+    rows = {r.fr24_id: r for r in back.collect()}
+    assert set(rows) == {"a1", "b2"}
+    assert (rows["a1"].lat, rows["a1"].alt, rows["a1"].callsign) == (30.5, 1000, 'AAL "1", test')
+    assert (rows["b2"].lat, rows["b2"].callsign) == (None, None) and rows["b2"].eta is not None
