@@ -17,6 +17,10 @@ SPREAD_KEYS = {
 # Largest stored size of a table that is kept spread in memory (and disk).
 SMALL_TABLE_BYTES = 1 << 30
 
+# Session setting that turns the cached spread copy off ("false"), for
+# long sessions whose input files are replaced outside Spark.
+CACHE_SETTING = "contrail.cacheSmallTables"
+
 
 def _stored_bytes(spark: SparkSession, path: str) -> int:
     jvm = spark.sparkContext._jvm
@@ -34,7 +38,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
     ``defaultParallelism`` parts; when it is also small (at most
     ``SMALL_TABLE_BYTES`` stored) the spread copy is persisted, so that
     filters on parsed columns run on the spread rows and later jobs of the
-    session reuse it. Lost cached blocks are recomputed from the files.
+    session reuse it (set ``contrail.cacheSmallTables=false`` to skip this).
+    Lost cached blocks are recomputed from the files.
     Well-split inputs, as at scale, are read as they are.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -44,6 +49,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
         target = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < target:
             df = df.repartition(target, key)
-            if _stored_bytes(spark, path) <= SMALL_TABLE_BYTES:
+            cache = spark.conf.get(CACHE_SETTING, "true").lower() != "false"
+            if cache and _stored_bytes(spark, path) <= SMALL_TABLE_BYTES:
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
     return df
