@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.session import checkpoint_dir
+
 
 def _cols(cs):
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -42,13 +44,17 @@ def ordinal(df: DataFrame, order, name: str = "ordinal") -> DataFrame:
     The frame is range-partitioned by the order, each partition is counted,
     and a row's position is its partition's offset (running total of the
     earlier partitions' counts, one row per partition) plus its place inside
-    the partition. Ordering columns must make the order total.
+    the partition. Ordering columns must make the order total. Runs one job
+    to materialise the numbered rows.
     """
     order = _cols(order)
+    checkpoint_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # Both the counts and the numbering must see the same partitions, so the
+    # numbered rows are materialised once in the shared checkpoint folder.
     sorted_df = sorted_df.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    )
+    ).checkpoint()
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running total needs no shuffle of the data.
     offsets = counts.withColumn(
