@@ -202,3 +202,26 @@ def test_export_reads_a_json_array_file(spark, tmp_path):
     assert set(rows) == {"a1", "b2"}
     assert (rows["a1"].lat, rows["a1"].alt, rows["a1"].callsign) == (30.5, 1000, 'AAL "1", test')
     assert (rows["b2"].lat, rows["b2"].callsign) == (None, None) and rows["b2"].eta is not None
+
+
+def test_bucket_and_gap_invariants(spark, odd):
+    from contrail.plans import weather
+
+    b = weather.weather_buckets(spark, odd)
+    assert b.count() == b.select("station", "valid_15").distinct().count()
+    assert b.where((F.minute("valid_15") % 15 != 0) | (F.second("valid_15") != 0)).count() == 0
+    gaps = weather.station_bucket_gaps(spark, odd)
+    assert gaps.where("filled + missing <> 96 or filled < 0 or filled > 96").count() == 0
+    assert gaps.count() == 10 * 731
+
+
+def test_request_plan_and_counts_add_up(spark, sf):
+    plan = positions.request_plan(spark, sf)
+    n_batches = positions.route_batches(spark, sf).count()
+    assert plan.count() == 48 * n_batches
+    assert sorted(r.seq for r in plan.collect()) == list(range(1, 48 * n_batches + 1))
+    counts = positions.ingest_counts(spark, sf)
+    overall = counts.where("run_id is null and batch_no is null and tick is null").first()
+    assert overall.raw_records == positions.response_unnest(spark, sf).count()
+    assert overall.kept_records == positions.position_dedupe(spark, sf).count()
+    assert overall.failed_requests == positions.failed_request_report(spark, sf).count()
