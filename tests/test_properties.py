@@ -70,3 +70,24 @@ def test_epoch_dates_follow_digit_count(spark, seconds):
     expected = [dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s) for s in seconds] * 3
     assert got == expected
     assert df.select(F.count("c")).first()[0] == len(texts)
+
+
+keys = st.one_of(st.none(), st.sampled_from(["", "a", "b", " a"]))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(keys, keys), min_size=1, max_size=60), st.booleans())
+def test_keep_first_matches_python(spark, rows, null_as_empty):
+    from contrail.operators.ordering import keep_first
+
+    data = [(i, k1, k2) for i, (k1, k2) in enumerate(rows)]
+    df = spark.createDataFrame(data, "o int, k1 string, k2 string")
+    got = sorted(r.o for r in keep_first(df, ["k1", "k2"], ["o"], null_as_empty=null_as_empty).collect())
+
+    def norm(k):
+        return "" if (null_as_empty and k is None) else k
+
+    first = {}
+    for o, k1, k2 in data:
+        first.setdefault((norm(k1), norm(k2)), o)
+    assert got == sorted(first.values())
