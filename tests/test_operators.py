@@ -130,3 +130,31 @@ def test_canonical_scan_aliases_and_missing_column(spark):
         canonical_scan(df.drop("YEAR", "FLIGHT_YEAR"))
     with pytest.raises(ValueError, match="f2"):
         check_layout(df.withColumn("MONTH_NUM", F.lit(None).cast("string")))
+
+
+def test_union_by_name_tags_inputs_and_fills_gaps(spark):
+    from contrail.operators.segments import union_by_name
+
+    a = spark.createDataFrame([(1, "x")], "id int, A string")
+    b = spark.createDataFrame([("y", 2)], "B string, id int")
+    rows = sorted(union_by_name([a, b]).collect(), key=lambda r: r.input_index)
+    assert [(r.id, r.A, r.B, r.input_index) for r in rows] == [(1, "x", None, 0), (2, None, "y", 1)]
+
+
+def test_conform_columns_orders_casts_and_adds(spark):
+    from pyspark.sql import types as T
+
+    from contrail.operators.segments import conform_columns
+
+    df = spark.createDataFrame([("7", "keep")], "year string, extra string")
+    schema = T.StructType([T.StructField("MONTH", T.StringType()), T.StructField("YEAR", T.IntegerType())])
+    out = conform_columns(df, schema)
+    assert out.columns == ["MONTH", "YEAR"] and tuple(out.first()) == (None, 7)
+
+
+def test_snapshot_grid_inclusive_and_empty(spark):
+    from contrail.plans.positions import snapshot_grid
+
+    ticks = [r.tick for r in snapshot_grid(spark, "2024-01-01 00:00:00", "2024-01-01 23:59:59", 1800).collect()]
+    assert len(ticks) == 48 and ticks[0] == 1704067200 and ticks[-1] == 1704067200 + 47 * 1800
+    assert snapshot_grid(spark, "2024-01-02 00:00:00", "2024-01-01 00:00:00", 1800).count() == 0
