@@ -158,3 +158,16 @@ def test_snapshot_grid_inclusive_and_empty(spark):
     ticks = [r.tick for r in snapshot_grid(spark, "2024-01-01 00:00:00", "2024-01-01 23:59:59", 1800).collect()]
     assert len(ticks) == 48 and ticks[0] == 1704067200 and ticks[-1] == 1704067200 + 47 * 1800
     assert snapshot_grid(spark, "2024-01-02 00:00:00", "2024-01-01 00:00:00", 1800).count() == 0
+
+
+def test_hub_filters_trim_only_when_asked(spark):
+    from contrail.operators.filters import carrier_hub_filter, hub_pair_filter
+
+    # Made-up legs with padded, lower-case and missing codes.
+    df = spark.createDataFrame(
+        [(1, "dfw", "ORD", " aa "), (2, " DFW ", "ORD", "AA"), (3, None, "ORD", "AA"), (4, "DFW", "BOS", "AA")],
+        "id int, ORIGIN string, DEST string, UNIQUE_CARRIER string")
+    assert sorted(r.id for r in hub_pair_filter(df, trim=False).collect()) == [1]
+    assert sorted(r.id for r in hub_pair_filter(df, trim=True).collect()) == [1, 2]
+    kept = carrier_hub_filter(df, carrier="aa").collect()
+    assert sorted(r.id for r in kept) == [1, 2] and {r.ORIGIN for r in kept} == {"dfw", " DFW "}
