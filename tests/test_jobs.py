@@ -225,3 +225,20 @@ def test_request_plan_and_counts_add_up(spark, sf):
     assert overall.raw_records == positions.response_unnest(spark, sf).count()
     assert overall.kept_records == positions.position_dedupe(spark, sf).count()
     assert overall.failed_requests == positions.failed_request_report(spark, sf).count()
+
+
+def test_duplicate_report_treats_nulls_as_equal(spark, tmp_path):
+    # Made-up deliveries: legs 1 and 3 are the same record (with a null field), 2 differs by case.
+    cols = ("leg_id long, src_file string, line_no int, FL_DATE string, MKT_UNIQUE_CARRIER string, "
+            "OP_CARRIER_FL_NUM string, ORIGIN string, DEST string, CRS_DEP_TIME string, DEP_TIME string, "
+            "WHEELS_OFF string, CRS_ARR_TIME string, ARR_TIME string, WHEELS_ON string, CANCELLED double, "
+            "DIVERTED double")
+    rec = ["2023-01-01", "AA", "1", "DFW", "ORD", "0730", None, None, "0930", None, None, 1.0, 0.0]
+    rows = [(1, "ontime_2023_02_d000.csv", 2, *rec), (2, "ontime_2023_01_d000.csv", 2, *(["2023-01-01", "aa"] + rec[2:])),
+            (3, "ontime_2023_01_d000.csv", 3, *rec)]
+    spark.createDataFrame(rows, cols).write.parquet(str(tmp_path / "flight_legs.parquet"))
+    report = flights.duplicate_flight_report(spark, str(tmp_path)).collect()
+    assert [(r.first_leg_id, r.copies, r.files) for r in report] == [
+        (1, 2, ["ontime_2023_01_d000.csv", "ontime_2023_02_d000.csv"])]
+    kept = flights.flight_legs_dedupe(spark, str(tmp_path)).collect()
+    assert sorted(r.leg_id for r in kept) == [2, 3]
