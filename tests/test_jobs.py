@@ -242,3 +242,12 @@ def test_duplicate_report_treats_nulls_as_equal(spark, tmp_path):
         (1, 2, ["ontime_2023_01_d000.csv", "ontime_2023_02_d000.csv"])]
     kept = flights.flight_legs_dedupe(spark, str(tmp_path)).collect()
     assert sorted(r.leg_id for r in kept) == [2, 3]
+
+
+def test_summary_fails_naming_a_file_without_months(spark, odd, tmp_path):
+    rows = segments.load_segments(spark, odd)
+    broken = rows.withColumn("MONTH_NUM", F.lit(None).cast("string"))
+    broken.write.parquet(str(tmp_path / "segment_rows.parquet"))
+    spark.read.parquet(os.path.join(odd, "aircraft_codes.parquet")).write.parquet(str(tmp_path / "aircraft_codes.parquet"))
+    with pytest.raises(ValueError, match="2024.*MONTH"):
+        segments.segment_summary_merge(spark, str(tmp_path))
