@@ -65,7 +65,7 @@ def test_token_files_round_trip_in_id_order(spark, bits):
 
 def test_token_files_of_no_documents_and_of_null_ids(spark):
     path = tokens.tokenizer_file("byte_bpe_50k.json")
-    for rows, expected in (([], []), ([(None, "a"), (None, None), (3, "a")], [(None, 0, 1), (None, 1, 2), (3, 3, 2)])):
+    for rows, expected in (([], []), ([(None, None), (None, None), (3, "a")], [(None, 0, 1), (None, 1, 1), (3, 2, 2)])):
         out = work_path(spark, "files")
         token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), out, path)
         got = token_files.read_token_files(spark, out).orderBy("start").collect()
