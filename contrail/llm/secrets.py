@@ -132,6 +132,12 @@ def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
         spans, start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))))
 
 
+def redact_secrets(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
+    """``docs`` with every secret in the text replaced; a length column, if there is one, follows the new text."""
+    clean = docs.withColumn(text_col, F.when(F.col(text_col).isNotNull(), redacted(F.col(text_col), secret_spans(F.col(text_col)))))
+    return clean.withColumn(length_col, F.length(text_col).cast("long")) if length_col in docs.columns else clean
+
+
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:stop``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")

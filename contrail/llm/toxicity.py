@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.language_id import fold
@@ -190,16 +190,28 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     return Model(terms, linear_classifier(x, posterior), accuracies, correlations)
 
 
+def toxicity_score(text: Column, model: Model) -> Column:
+    """How likely a whole text is toxic, 0 to 1; a null text counts as empty."""
+    known = None
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        nonlocal known
+        known = known or Terms(model.terms)
+        x = np.array([features(votes(t.as_py(), known), len(model.terms)) for t in texts]).reshape(-1, len(model.weights))
+        return pa.array(1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30))))
+
+    return score(text)
+
+
 def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, score`` of every row: how likely its whole text is toxic, 0 to 1; a null text counts as empty."""
-    def score(batches):
-        known = Terms(model.terms)
-        for batch in batches:
-            x = np.array([features(votes(t.as_py(), known), len(model.terms)) for t in batch["text"]]).reshape(-1, len(model.weights))
-            scores = 1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], names=["doc_id", "score"])
+    """``doc_id, score`` of every row; see ``toxicity_score``."""
+    return docs.select(F.col(id_col).alias("doc_id"), toxicity_score(F.col(text_col), model).alias("score"))
+
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(score, "doc_id long, score double")
+def drop_toxic(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that score 0.5 or more, all columns kept."""
+    return docs.where(toxicity_score(F.col(text_col), model) < 0.5)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
