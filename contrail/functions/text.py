@@ -79,10 +79,15 @@ def null_tokens_to_null(c: Column | str, tokens=NULL_TOKENS) -> Column:
     return F.when(~c.isin(list(tokens)), c)
 
 
+_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def to_number(c: Column | str) -> Column:
     """Read text as a double after stripping; junk and null give null.
 
     ``01``, ``1`` and ``1.0`` all give 1.0, so text keys written differently
-    by different exports compare equal.
+    by different exports compare equal. Only plain decimal numbers count, with
+    or without an exponent: not ``nan``, nor numbers with a type letter.
     """
-    return strip(c).try_cast("double")
+    text = strip(c)
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

@@ -37,7 +37,7 @@ def typed_field(name: str, src=None):
     if name in _DOUBLE_FIELDS:
         return c.try_cast("double").alias(name)
     if name in _LONG_FIELDS:
-        return c.try_cast("double").cast("long").alias(name)
+        return c.try_cast("double").try_cast("long").alias(name)
     return c.alias(name)
 
 
@@ -88,7 +88,10 @@ def unnest_records(accepted: DataFrame) -> DataFrame:
     Missing or empty arrays and bodies that are not valid JSON give no rows.
     Record fields keep their JSON text; see :func:`typed_field`.
     """
-    parsed = accepted.select(*REQUEST_COLUMNS, F.from_json("body", BODY_SCHEMA).alias("_b"))
+    # Read as the only element of an array, a body with anything after its end is not valid.
+    wrapped = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(BODY_SCHEMA), {"allowSingleQuotes": "false"})
+    parsed = accepted.select(*REQUEST_COLUMNS, wrapped.alias("_all")).where(F.size("_all") == 1).select(
+        *REQUEST_COLUMNS, F.get("_all", F.lit(0)).alias("_b"))
     exploded = parsed.select(*REQUEST_COLUMNS, F.posexplode("_b.data").alias("pos", "_r"))
     return exploded.select(*REQUEST_COLUMNS, F.col("pos").cast("int").alias("pos"),
                            *[F.col(f"_r.{f}").alias(f) for f in RECORD_FIELDS])

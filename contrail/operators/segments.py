@@ -92,13 +92,13 @@ def layout_report(df: DataFrame, aliases=SEGMENT_ALIASES, tokens=NULL_TOKENS, fi
 def check_layout(df: DataFrame, aliases=SEGMENT_ALIASES, required=REQUIRED) -> None:
     """Fail naming the files in which a required logical column has no source.
 
-    Runs one small aggregation (one row per file and logical column).
+    Runs one small aggregation, to one row per missing column.
     """
     report = layout_report(df, aliases)
-    bad = report.where(F.col("logical").isin(list(required)) & F.col("source").isNull()).select("src_file", "logical")
-    rows = bad.limit(100).collect()
+    bad = report.where(F.col("logical").isin(list(required)) & F.col("source").isNull())
+    rows = bad.groupBy("logical").agg(F.array_join(F.sort_array(F.collect_set("src_file")), ", ").alias("files")).orderBy("logical").collect()
     if rows:
-        detail = ", ".join(f"{r.src_file}: {r.logical}" for r in rows)
+        detail = "; ".join(f"{r.files}: {r.logical}" for r in rows)
         raise ValueError(f"segment files lack required columns: {detail}")
 
 

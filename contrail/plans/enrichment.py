@@ -150,6 +150,16 @@ def weather_enriched(spark: SparkSession, tables_dir: str, measures=MEASURES, hi
     return attach_weather(legs, wx.buckets(spark, tables_dir, measures), hit_flags=hit_flags)
 
 
+def scheduled_departure_weather(spark: SparkSession, tables_dir: str, measures=MEASURES) -> DataFrame:
+    """Every flight with the weather of its origin at the scheduled departure, as ``DEP_`` columns.
+
+    A cancelled flight has no actual times, so reports and models of
+    cancellations look up the time at which it should have left.
+    """
+    legs = fl.with_scheduled_departure(prepare_for_weather(fl.load_legs(spark, tables_dir)))
+    return attach_weather(legs, wx.buckets(spark, tables_dir, measures), roles=(("DEP", "ORIGIN", "CRS_DEP_ROUND"),))
+
+
 WEATHER_OUTPUT = ("leg_id", "ORIGIN", "DEST", "FL_DATE_TS", "YEAR", "MONTH", "DEP_ROUND", "ARR_ROUND",
                   "DEP_tmpf", "ARR_tmpf", "DEP_sknt", "ARR_sknt", "DEP_vsby", "ARR_vsby", "DEP_skyc1", "ARR_skyc1",
                   "DEP_metar", "ARR_metar")
@@ -243,8 +253,8 @@ def route_month_delay_by_aircraft(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def weather_delay_by_visibility(spark: SparkSession, tables_dir: str, hubs=DEFAULT_HUBS) -> DataFrame:
-    """Delayed and cancelled share of hub departures per departure visibility band."""
-    df = fl.with_delays(weather_enriched(spark, tables_dir, measures=("vsby",)))
+    """Delayed and cancelled share of hub departures per band of visibility at the scheduled time."""
+    df = fl.with_delays(scheduled_departure_weather(spark, tables_dir, measures=("vsby",)))
     band = F.when(F.col("DEP_vsby").isNull(), F.lit("unknown"))
     for limit, label in VISIBILITY_BANDS:
         band = band.when(F.col("DEP_vsby") < limit, F.lit(label))

@@ -85,6 +85,12 @@ def with_event_times(df: DataFrame) -> DataFrame:
     )
 
 
+def with_scheduled_departure(df: DataFrame) -> DataFrame:
+    """Add ``CRS_DEP_ROUND``: flight day plus scheduled departure, to the quarter hour; cancelled flights have it too."""
+    return add_clock_minutes(df, {"CRS_DEP_TIME": "_crs_m"}).withColumn(
+        "CRS_DEP_ROUND", compose_event_time(F.col("FL_DATE_TS"), "_crs_m")).drop("_crs_m")
+
+
 def dedupe_legs(legs: DataFrame) -> DataFrame:
     """Drop repeated deliveries: rows equal in all 13 source columns (nulls equal).
 

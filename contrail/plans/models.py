@@ -80,7 +80,7 @@ def track_to_leg_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     legs = fl.with_flight_date(fl.dedupe_legs(fl.load_legs(spark, tables_dir))).select(
         "leg_id",
         clean_code("MKT_UNIQUE_CARRIER").alias("_carrier"),
-        F.col("OP_CARRIER_FL_NUM").try_cast("double").cast("int").alias("_number"),
+        F.col("OP_CARRIER_FL_NUM").try_cast("double").try_cast("int").alias("_number"),
         clean_code("ORIGIN").alias("_origin"), clean_code("DEST").alias("_dest"),
         F.to_date("FL_DATE_TS").alias("_day"),
     ).where(F.col("_day").isNotNull() & F.col("_number").isNotNull())
@@ -105,8 +105,8 @@ _RISK_CATEGORIES = ("ORIGIN", "DEST", "DEP_skyc1", "wx")
 
 
 def cancellation_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per flight: route, schedule and departure weather features and the label."""
-    df = en.weather_enriched(spark, tables_dir, measures=("tmpf", "sknt", "vsby", "gust", "relh", "skyc1", "wxcodes"))
+    """Per flight: route, schedule and weather at the scheduled departure, and the label."""
+    df = en.scheduled_departure_weather(spark, tables_dir, measures=("tmpf", "sknt", "vsby", "gust", "relh", "skyc1", "wxcodes"))
     df = add_clock_minutes(df, {"CRS_DEP_TIME": "_crs_dep_m"})
     return df.select(
         "leg_id", "ORIGIN", "DEST",

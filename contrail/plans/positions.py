@@ -337,18 +337,13 @@ def distinct_flights_per_route_approx(spark: SparkSession, tables_dir: str, rsd:
 def position_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tracked flight and run: snapshot times inside its seen span at which it was absent.
 
-    The run's snapshot step is taken from its ticks; expected ticks are
-    generated per flight from its first to its last tick (a bounded span:
-    one run covers one day).
+    The times are those that the run asked for, in any request; each run
+    covers one day, so they are few.
     """
     pos = position_ingest(spark, tables_dir).where(F.col("fr24_id").isNotNull())
-    runs = pos.groupBy("run_id").agg(F.min("tick").alias("_t0"), F.max("tick").alias("_t1"),
-                                     F.count_distinct("tick").alias("_n"))
-    runs = runs.select("run_id", F.when(F.col("_n") > 1, ((F.col("_t1") - F.col("_t0")) / (F.col("_n") - 1)))
-                       .cast("long").alias("_step"))
+    runs = read_table(spark, tables_dir, "pos_responses").groupBy("run_id").agg(F.array_sort(F.collect_set("tick")).alias("_ticks"))
     seen = pos.groupBy("run_id", "fr24_id").agg(F.array_sort(F.collect_set("tick")).alias("_seen"))
-    expected = F.when(F.col("_step") > 0, F.sequence(F.array_min("_seen"), F.array_max("_seen"), F.col("_step"))) \
-        .otherwise(F.col("_seen"))
+    expected = F.filter("_ticks", lambda t: t.between(F.array_min("_seen"), F.array_max("_seen")))
     return seen.join(runs, "run_id").select(
         "run_id", "fr24_id", F.size("_seen").alias("n_seen"), F.size(expected).alias("n_expected"),
         F.array_except(expected, F.col("_seen")).alias("missing_ticks"),

@@ -164,7 +164,7 @@ def capacity_rows(seg: DataFrame) -> DataFrame:
 
     return distinct.select(
         clean_code("ORIGIN").alias("origin"), clean_code("DEST").alias("dest"),
-        to_number("YEAR").cast("int").alias("year"), to_number("MONTH").cast("int").alias("month"),
+        to_number("YEAR").try_cast("int").alias("year"), to_number("MONTH").try_cast("int").alias("month"),
         num("DEPARTURES_PERFORMED").alias("_dep"), num("SEATS").alias("_seats"), num("PASSENGERS").alias("_pax"),
     ).where(F.col("origin").isNotNull() & F.col("dest").isNotNull() & F.col("year").isNotNull()
             & F.col("month").isNotNull())
@@ -204,8 +204,8 @@ def aircraft_mix_by_route_month(spark: SparkSession, tables_dir: str) -> DataFra
     keys = ["carrier", "origin", "dest", "year", "month"]
     rows = seg.select(
         clean_code("UNIQUE_CARRIER").alias("carrier"), clean_code("ORIGIN").alias("origin"),
-        clean_code("DEST").alias("dest"), to_number("YEAR").cast("int").alias("year"),
-        to_number("MONTH").cast("int").alias("month"),
+        clean_code("DEST").alias("dest"), to_number("YEAR").try_cast("int").alias("year"),
+        to_number("MONTH").try_cast("int").alias("month"),
         aircraft_segment_key("AIRCRAFT_TYPE").alias("code_key"),
         F.coalesce(to_number("SEATS"), F.lit(0.0)).alias("_seats"),
         F.coalesce(to_number("DEPARTURES_PERFORMED"), F.lit(0.0)).alias("_dep"),

@@ -40,17 +40,17 @@ def build_session(app: str = "contrail", master: str | None = None, shuffle_part
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
-    Read from ``spark.checkpoint.dir``. A session without one (a test or a
-    laptop run) gets a fresh local folder, which is then also registered as
-    the checkpoint folder.
+    Read from ``spark.checkpoint.dir``. A session without one gets a new
+    folder under ``/tmp`` of its default file system, which all executors of
+    a cluster share, and which is then registered as the checkpoint folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        import tempfile
-
-        d = tempfile.mkdtemp(prefix="contrail-ckpt-")
+        jvm = spark.sparkContext._jvm
+        fs = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+        d = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(f"/tmp/contrail-{uuid.uuid4().hex}")).toString()
         spark.conf.set("spark.checkpoint.dir", d)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)

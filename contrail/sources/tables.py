@@ -1,55 +1,10 @@
-"""Parquet tables laid out as ``<tables_dir>/<name>.parquet``."""
+"""Parquet tables laid out as ``<tables_dir>/<name>.parquet``, each a file or a folder of files."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-# Column whose hash spreads each table's rows when a scan yields too few
-# splits; for responses it is the key that later steps group on.
-SPREAD_KEYS = {
-    "flight_legs": "leg_id",
-    "segment_rows": "seg_id",
-    "metar_obs": "obs_id",
-    "pos_responses": "request_id",
-}
 
-# Largest stored size of a table that is kept spread in memory (and disk).
-SMALL_TABLE_BYTES = 1 << 30
-
-# Session setting that turns the cached spread copy off ("false"), for
-# long sessions whose input files are replaced outside Spark.
-CACHE_SETTING = "contrail.cacheSmallTables"
-
-
-def _stored_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return int(p.getFileSystem(conf).getContentSummary(p).getLength())
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one stored table. Projection and filters reach the Parquet scan.
-
-    A table stored as fewer row groups than the cluster has cores gives too
-    few scan tasks, and the parsing-heavy steps would then run on one or two
-    cores. Such a table is hash-partitioned by its id column into
-    ``defaultParallelism`` parts; when it is also small (at most
-    ``SMALL_TABLE_BYTES`` stored) the spread copy is persisted, so that
-    filters on parsed columns run on the spread rows and later jobs of the
-    session reuse it (set ``contrail.cacheSmallTables=false`` to skip this).
-    Lost cached blocks are recomputed from the files.
-    Well-split inputs, as at scale, are read as they are.
-    """
-    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
-    key = SPREAD_KEYS.get(name)
-    if spread and key:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target, key)
-            cache = spark.conf.get(CACHE_SETTING, "true").lower() != "false"
-            if cache and _stored_bytes(spark, path) <= SMALL_TABLE_BYTES:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one stored table. Projection and filters reach the Parquet scan."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -29,7 +29,8 @@ def _merge(spark, updates, table_path, keys, order, partition_col, prefer_new):
     if updates.isEmpty():
         return
     if path_exists(spark, table_path):
-        stored = spark.read.parquet(table_path)
+        # With its schema given, a text partition column isn't read back as a date or number.
+        stored = spark.read.schema(updates.schema).parquet(table_path)
         touched = updates.select(partition_col).distinct()
         current = stored.join(touched, partition_col, "left_semi").select(*updates.columns)
         both = updates.withColumn("_new", F.lit(1)).unionByName(current.withColumn("_new", F.lit(0)))

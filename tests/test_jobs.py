@@ -130,17 +130,14 @@ def test_segment_canonical_scan_keeps_every_row(spark, odd):
 def test_position_gap_report_matches_python(spark, sf):
     got = {(r.run_id, r.fr24_id): (r.n_seen, r.n_expected, sorted(r.missing_ticks))
            for r in positions.position_gap_report(spark, sf).collect()}
-    rows = positions.position_ingest(spark, sf).where("fr24_id is not null").select("run_id", "fr24_id", "tick").collect()
-    ticks_by_run, seen = {}, {}
-    for r in rows:
+    ticks_by_run, seen, expected = {}, {}, {}
+    for r in spark.read.parquet(f"{sf}/pos_responses.parquet").select("run_id", "tick").distinct().collect():
         ticks_by_run.setdefault(r.run_id, set()).add(r.tick)
+    for r in positions.position_ingest(spark, sf).where("fr24_id is not null").select("run_id", "fr24_id", "tick").collect():
         seen.setdefault((r.run_id, r.fr24_id), set()).add(r.tick)
-    expected = {}
     for (run, fid), ticks in seen.items():
-        all_ticks = sorted(ticks_by_run[run])
-        step = (all_ticks[-1] - all_ticks[0]) // (len(all_ticks) - 1) if len(all_ticks) > 1 else 0
-        span = list(range(min(ticks), max(ticks) + 1, step)) if step else sorted(ticks)
-        expected[(run, fid)] = (len(ticks), len(span), sorted(set(span) - ticks))
+        span = {t for t in ticks_by_run[run] if min(ticks) <= t <= max(ticks)}
+        expected[(run, fid)] = (len(ticks), len(span), sorted(span - ticks))
     assert got == expected
 
 

@@ -171,3 +171,23 @@ def test_hub_filters_trim_only_when_asked(spark):
     assert sorted(r.id for r in hub_pair_filter(df, trim=True).collect()) == [1, 2]
     kept = carrier_hub_filter(df, carrier="aa").collect()
     assert sorted(r.id for r in kept) == [1, 2] and {r.ORIGIN for r in kept} == {"dfw", " DFW "}
+
+
+def test_bodies_that_are_not_one_json_object_give_no_records(spark):
+    # Made-up response bodies: valid, with text after the end, in single quotes, cut off, two objects, null.
+    good = '{"data": [{"fr24_id": "a", "alt": "99999999999999999999999"}]}'
+    bodies = [good, good + " x", good.replace('"', "'"), good[:-3], good + "," + good, None]
+    df = spark.createDataFrame([(i, 1, 1, 1, b) for i, b in enumerate(bodies)],
+                               "request_id long, run_id long, batch_no int, tick long, body string")
+    from contrail.operators.responses import typed_positions, unnest_records
+
+    rows = typed_positions(unnest_records(df)).collect()
+    assert [(r.request_id, r.fr24_id, r.alt) for r in rows] == [(0, "a", None)]
+
+
+def test_only_plain_decimals_are_numbers(spark):
+    from contrail.functions import to_number
+
+    texts = ["12", " 012.50 ", "1e3", ".5", "12D", "5f", "nan", "Infinity", "", None, "1 2"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(to_number("t")).collect()]
+    assert got == [12.0, 12.5, 1000.0, 0.5] + [None] * 7

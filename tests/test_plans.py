@@ -34,17 +34,8 @@ def test_two_column_filter_reads_three_columns_of_a_split_table(spark, data_root
     assert "InMemoryRelation" not in plan
 
 
-def test_small_single_file_table_is_spread_and_cached(spark, data_root):
-    plan = explain(spark, JOBS["flight_hub_filter"](spark, os.path.join(data_root, "sf0.001")))
-    assert "InMemoryRelation" in plan and "REPARTITION_BY_NUM" in plan
-
-
-def test_small_table_cache_can_be_turned_off(spark, data_root, tmp_path):
+def test_a_replaced_table_is_read_anew(spark, data_root, tmp_path):
     legs = spark.read.parquet(os.path.join(data_root, "sf0.001", "flight_legs.parquet"))
-    legs.coalesce(1).write.parquet(str(tmp_path / "flight_legs.parquet"))
-    spark.conf.set("contrail.cacheSmallTables", "false")
-    try:
-        plan = explain(spark, JOBS["flight_hub_filter"](spark, str(tmp_path)))
-    finally:
-        spark.conf.unset("contrail.cacheSmallTables")
-    assert "InMemoryRelation" not in plan and "REPARTITION_BY_NUM" in plan
+    for rows in (50, 20):
+        legs.limit(rows).write.mode("overwrite").parquet(str(tmp_path / "flight_legs.parquet"))
+        assert JOBS["clock_padding"](spark, str(tmp_path)).count() == rows

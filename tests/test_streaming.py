@@ -1,6 +1,7 @@
 """Streaming jobs over deliveries that arrive out of order; rows are invented for the tests."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -74,3 +75,23 @@ def test_bucket_stream_late_smaller_id_changes_bucket(spark, tmp_path):
     final = {(r.station, str(r.valid_15)): (r.tmpf, r.sknt) for r in read_bucket_table(spark, table).collect()}
     assert final == {("DFW", "2023-01-01 08:00:00"): (41.0, 7.0), ("ORD", "2023-01-01 09:00:00"): (20.0, None)}
     assert read_bucket_table(spark, table).where(F.col("station") == "DFW").count() == 1
+
+
+def test_streams_read_a_table_that_is_a_folder(spark, data_root, tmp_path):
+    from contrail.plans import positions, streams
+
+    table = spark.read.parquet(os.path.join(data_root, "sf0.001", "pos_responses.parquet"))
+    table.repartition(3).write.parquet(str(tmp_path / "pos_responses.parquet"))
+    got = streams.position_stream_ingest(spark, str(tmp_path))
+    expected = positions.position_ingest(spark, str(tmp_path)).select(*got.columns)
+    assert got.count() > 0 and got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_upsert_keeps_text_partitions_that_look_like_dates(spark, tmp_path):
+    from contrail.streaming.upsert import upsert_keep_first
+
+    path = str(tmp_path / "table")
+    for rows in ([("a", 1, "2024-01-01")], [("b", 1, "unknown"), ("a", 2, "2024-01-01")]):
+        upsert_keep_first(spark, spark.createDataFrame(rows, "k string, n int, day string"), path, ["k"], ["n"], "day")
+    got = spark.read.schema("k string, n int, day string").parquet(path)
+    assert sorted(map(tuple, got.collect())) == [("a", 1, "2024-01-01"), ("b", 1, "unknown")]
