@@ -35,6 +35,8 @@ FREQUENT_WORDS = 200_000
 TRAINING_PERCENT = 10
 ROUNDS = 2
 STEPS, LANES, RATE = 16, 64, 0.1
+# In training, longer documents are read in pieces of so many words, each from a new state.
+PIECE = 2000
 END = b" "
 
 
@@ -127,7 +129,8 @@ class Network:
         inputs, words, _ = lanes(documents, self.n, min(LANES, len(documents)))
         seen, h = np.full_like(self.weights, 1.0), np.zeros((inputs.shape[1], HIDDEN), np.float32)
         for at in range(0, len(inputs), STEPS):
-            x, y = inputs[at:at + STEPS], words[at:at + STEPS]
+            k = np.count_nonzero(words[at] >= 0)
+            x, y, h = inputs[at:at + STEPS, :k], words[at:at + STEPS, :k], h[:k]
             flat = np.zeros_like(self.weights)
             gradient = self.views(flat)
             states, tape = self.forward(x, h)
@@ -145,16 +148,20 @@ class Network:
         inputs, words, owner = lanes(documents, self.n, min(width, max(1, len(documents))))
         h, out = np.zeros((inputs.shape[1], HIDDEN), np.float32), np.zeros(len(documents))
         for at in range(0, len(inputs), window):
-            y = words[at:at + window]
-            states, _ = self.forward(inputs[at:at + window], h)
+            k = np.count_nonzero(words[at] >= 0)
+            y = words[at:at + window, :k]
+            states, _ = self.forward(inputs[at:at + window, :k], h[:k])
             h, real = states[-1], y >= 0
             found, _ = self.log_likelihood(states[real], y[real])
-            out += np.bincount(owner[at:at + window][real], found, len(documents))
+            out += np.bincount(owner[at:at + window, :k][real], found, len(documents))
         return out
 
 
 def lanes(documents: list[np.ndarray], n: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Documents one after another in ``width`` lanes of about equal length: inputs, words (-1: none) and documents, steps by lanes."""
+    """Documents one after another in ``width`` lanes of about equal length: inputs, words (-1: none) and documents, steps by lanes.
+
+    Longer lanes come first, so those that still have words are the first ones at every step.
+    """
     held: list[list[int]] = [[] for _ in range(width)]
     size = np.zeros(width, int)
     for k in sorted(range(len(documents)), key=lambda k: -len(documents[k])):
@@ -163,7 +170,7 @@ def lanes(documents: list[np.ndarray], n: int, width: int) -> tuple[np.ndarray,
         size[lane] += len(documents[k])
     shape = int(size.max(initial=0)), width
     inputs, words, owner = np.full(shape, n + 1, np.int32), np.full(shape, -1, np.int32), np.zeros(shape, np.int32)
-    for lane, own in enumerate(held):
+    for lane, own in enumerate(held[k] for k in np.argsort(-size, kind="stable")):
         at = 0
         for k in own:
             end = at + len(documents[k])
@@ -229,7 +236,7 @@ def learn_network(texts: DataFrame, corpus: Corpus) -> np.ndarray:
             for batch in batches:
                 documents = [np.array([known.value.get(w, network.n) for w in split_words(t.as_py())], np.int32) for t in batch["text"]]
                 if documents:
-                    network.train(documents)
+                    network.train([d[at:at + PIECE] for d in documents for at in range(0, len(d), PIECE)])
                     words += sum(map(len, documents))
             if words:
                 yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([network.weights.astype(float)])], names=["words", "weights"])
