@@ -1,9 +1,8 @@
 """Incremental and Structured Streaming versions of the ingest and enrichment jobs.
 
-Stored tables are plain Parquet folders partitioned by day. An upsert
-rewrites only the day partitions a micro-batch touches (dynamic partition
-overwrite) after checkpointing the merged rows, so a re-run of the same
-micro-batch after a failure writes the same result.
+Tables that a stream keeps are plain Parquet folders with one sub-folder per
+micro-batch, so a batch that runs again after a failure replaces only its
+own rows.
 """
 
 

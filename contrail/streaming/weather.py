@@ -3,8 +3,8 @@
 The stream is aggregated per ``(station, valid_15)`` with Spark's state
 store holding, per bucket and measure, the first non-null value in
 observation-id order; a late observation with a smaller id than those
-already seen still changes its bucket. Each micro-batch's changed buckets
-replace their rows in the stored bucket table (partitioned by day).
+already seen still changes its bucket. Each micro-batch stores the buckets
+it changed; of each bucket, readers take the last row stored.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.weather import MEASURES, observation_scan, weather_buckets
-from contrail.streaming.upsert import upsert_replace
 from contrail.streaming import start_query
+from contrail.streaming.batches import BATCH, read_batches, write_batch
 
 
 def bucket_updates(observations: DataFrame, measures=MEASURES) -> DataFrame:
@@ -30,13 +30,12 @@ def start_bucket_stream(spark: SparkSession, observations: DataFrame, table_path
     """
     updates = bucket_updates(observations, measures)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_replace(spark, batch.withColumn("day", F.to_date("valid_15")), table_path, ["station", "valid_15"], "day")
-
-    w = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(merge)
+    w = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(
+        lambda batch, batch_id: write_batch(batch, batch_id, table_path))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return start_query(spark, w, partitions)
 
 
 def read_bucket_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop("day")
+    """The current buckets."""
+    return read_batches(spark, table_path, ["station", "valid_15"], [F.col(BATCH).desc()])

@@ -87,11 +87,25 @@ def test_streams_read_a_table_that_is_a_folder(spark, data_root, tmp_path):
     assert got.count() > 0 and got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
 
-def test_upsert_keeps_text_partitions_that_look_like_dates(spark, tmp_path):
-    from contrail.streaming.upsert import upsert_keep_first
+def test_batch_that_stopped_half_way_is_written_anew(spark, tmp_path):
+    from contrail.streaming.batches import BATCH, read_batches, write_batch
 
     path = str(tmp_path / "table")
-    for rows in ([("a", 1, "2024-01-01")], [("b", 1, "unknown"), ("a", 2, "2024-01-01")]):
-        upsert_keep_first(spark, spark.createDataFrame(rows, "k string, n int, day string"), path, ["k"], ["n"], "day")
-    got = spark.read.schema("k string, n int, day string").parquet(path)
-    assert sorted(map(tuple, got.collect())) == [("a", 1, "2024-01-01"), ("b", 1, "unknown")]
+    frame = lambda rows: spark.createDataFrame(rows, "k string, n int")
+    write_batch(frame([("a", 1), (None, 5)]), 0, path)
+    write_batch(frame([("a", 2)]), 1, path)
+    write_batch(frame([("a", 2), ("b", 3), (None, 4)]), 1, path)
+    read = lambda order: {r.k: r.n for r in read_batches(spark, path, ["k"], order).collect()}
+    assert read(["n"]) == {"a": 1, "b": 3, None: 4}
+    assert read([F.col(BATCH).desc()]) == {"a": 2, "b": 3, None: 4}
+
+
+def test_positions_without_time_arrive_in_a_later_delivery(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 1)
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "positions")
+    for n, text in enumerate(('{"data":[{"fr24_id":"f1","timestamp":"2024-01-01T00:00:00Z"}]}', '{"data":[{"fr24_id":"f1"}]}')):
+        row = (n, n, 0, 1, 100 + n, "A-B", 1, 200, t0 + dt.timedelta(hours=n), text)
+        spark.createDataFrame([row], RESP_SCHEMA).write.parquet(f"{landing}/d{n}")
+        stream = spark.readStream.schema(RESP_SCHEMA).parquet(f"{landing}/*")
+        start_position_stream(spark, stream, table, str(tmp_path / "ckpt")).awaitTermination()
+    assert sorted(r.timestamp is None for r in read_position_table(spark, table).collect()) == [False, True]
