@@ -77,14 +77,16 @@ def test_bucket_stream_late_smaller_id_changes_bucket(spark, tmp_path):
     assert read_bucket_table(spark, table).where(F.col("station") == "DFW").count() == 1
 
 
-def test_streams_read_a_table_that_is_a_folder(spark, data_root, tmp_path):
+def test_streams_read_a_table_that_is_a_file_or_a_folder(spark, data_root, tmp_path):
     from contrail.plans import positions, streams
 
-    table = spark.read.parquet(os.path.join(data_root, "sf0.001", "pos_responses.parquet"))
+    file = os.path.join(data_root, "sf0.001")
+    table = spark.read.parquet(os.path.join(file, "pos_responses.parquet"))
     table.repartition(3).write.parquet(str(tmp_path / "pos_responses.parquet"))
-    got = streams.position_stream_ingest(spark, str(tmp_path))
-    expected = positions.position_ingest(spark, str(tmp_path)).select(*got.columns)
-    assert got.count() > 0 and got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    for tables in (file, str(tmp_path)):
+        got = streams.position_stream_ingest(spark, tables)
+        expected = positions.position_ingest(spark, tables).select(*got.columns)
+        assert got.count() > 0 and got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
 
 def test_batch_that_stopped_half_way_is_written_anew(spark, tmp_path):
