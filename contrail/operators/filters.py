@@ -11,13 +11,10 @@ from contrail.functions.text import clean_code
 
 def carrier_hub_filter(df: DataFrame, carrier_col="UNIQUE_CARRIER", origin_col="ORIGIN", dest_col="DEST",
                        carrier=DEFAULT_CARRIER, hubs=DEFAULT_HUBS) -> DataFrame:
-    """Rows of one carrier with both ends at hubs, compared cleaned, emitted raw."""
-    hubs = [h.upper() for h in hubs]
-    return df.where(
-        (clean_code(carrier_col) == carrier.upper())
-        & clean_code(origin_col).isin(hubs)
-        & clean_code(dest_col).isin(hubs)
-    )
+    """Rows of one carrier with both ends at hubs, compared cleaned, emitted raw; ``None`` skips a condition."""
+    if carrier is not None:
+        df = df.where(clean_code(carrier_col) == carrier.upper())
+    return df if hubs is None else hub_pair_filter(df, origin_col, dest_col, hubs, trim=True)
 
 
 def hub_pair_filter(df: DataFrame, origin_col="ORIGIN", dest_col="DEST", hubs=DEFAULT_HUBS, trim: bool = False) -> DataFrame:

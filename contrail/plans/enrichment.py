@@ -26,10 +26,10 @@ from contrail.sources.sinks import write_table
 ROUTE_MONTH = ("ORIGIN", "DEST", "_y", "_m")
 
 
-def first_per_route_month(summary: DataFrame) -> DataFrame:
+def first_per_route_month(summary: DataFrame, order=sg.INPUT_ORDER) -> DataFrame:
     """First summary row per raw route and numeric year/month, in summary order."""
     s = summary.withColumn("_y", to_number("YEAR")).withColumn("_m", to_number("MONTH"))
-    return keep_first(s, list(ROUTE_MONTH), ["src_file", "line_no", "seg_id"])
+    return keep_first(s, list(ROUTE_MONTH), list(order))
 
 
 def join_route_month(flights: DataFrame, summary_first: DataFrame, take) -> DataFrame:

@@ -21,28 +21,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import DEFAULT_CARRIER, DEFAULT_HUBS
-from contrail.operators.segments import canonical_scan, require_columns, union_by_name
+from contrail.operators.filters import hub_pair_filter
+from contrail.operators.segments import SEGMENT_ALIASES, canonical_scan, require_columns, resolve_aliases, union_by_name
 from contrail.operators.weather import attach_weather, weather_buckets as bucketize, observation_scan
 from contrail.functions import pad_clock
 from contrail.plans import enrichment as en
 from contrail.plans import flights as fl
-from contrail.plans.segments import summarize
+from contrail.plans.segments import SUMMARY_KEYS, summarize
 from contrail.sources.csv import csv_inferred_scan, csv_string_scan
 from contrail.sources.repair import FLIGHT_COLUMNS, repair_flight_files
 from contrail.sources.sinks import write_csv
 
 
+# Exports count in the order in which they are given, whatever their names.
+EXPORT_ORDER = ("seg_id",)
+
+
 def read_segment_exports(spark: SparkSession, paths) -> DataFrame:
     """Segment exports, one scan per file so differing headers never misalign.
 
-    Rows carry ``src_file`` and their position within the file as
+    Each file supplies a logical column from its first alias only, so a blank
+    aircraft type isn't filled from another column. Rows carry ``src_file``,
+    their place over all files as ``seg_id`` and their position within the file as
     ``line_no`` (data lines from 2, after the header).
     """
+    aliases = {name.lower() for names in SEGMENT_ALIASES.values() for name in names}
     frames = []
     for p in paths:
         df = csv_string_scan(spark, p)
         require_columns(df, p)
-        frames.append(df)
+        found = {logical: names[0] for logical, names in resolve_aliases(df.columns).items() if names}
+        frames.append(df.select(*[F.col(f"`{c}`").alias(logical) for logical, c in found.items()],
+                                *[F.col(f"`{c}`") for c in df.columns if c.lower() not in aliases]))
     rows = union_by_name(frames)
     from contrail.operators.ordering import ordinal
 
@@ -68,10 +78,10 @@ def read_aircraft_types(spark: SparkSession, path: str) -> DataFrame:
 
 
 def segment_summary_from_files(spark: SparkSession, segment_paths, types_path: str, out_path: str | None = None,
-                               carrier=DEFAULT_CARRIER, hubs=DEFAULT_HUBS) -> DataFrame:
-    """Route-month summary from segment export files."""
+                               carrier=DEFAULT_CARRIER, hubs=DEFAULT_HUBS, keys=SUMMARY_KEYS) -> DataFrame:
+    """Route-month summary from segment export files: the first row per ``keys``; ``None`` takes all carriers or airports."""
     rows = read_segment_exports(spark, segment_paths)
-    summary = summarize(canonical_scan(rows), read_aircraft_types(spark, types_path), carrier, hubs)
+    summary = summarize(canonical_scan(rows), read_aircraft_types(spark, types_path), carrier, hubs, keys, EXPORT_ORDER)
     if out_path:
         write_csv(summary.select("UNIQUE_CARRIER", "ORIGIN", "DEST", "YEAR", "MONTH", "DESCRIPTION"), out_path)
     return summary
@@ -89,18 +99,17 @@ def read_flight_export(spark: SparkSession, paths) -> DataFrame:
 
 
 def flight_aircraft_from_files(spark: SparkSession, flight_paths, summary: DataFrame, types_path: str,
-                               out_path: str | None = None, hubs=DEFAULT_HUBS) -> DataFrame:
-    """Flights from export files with route-month aircraft types, restricted to hub pairs."""
+                               out_path: str | None = None, hubs=None) -> DataFrame:
+    """Flights from export files with route-month aircraft types; with ``hubs``, only those between them."""
     legs = read_flight_export(spark, flight_paths)
     for c in fl.CLOCK_COLUMNS:
         legs = legs.withColumn(c, pad_clock(c))
     legs = fl.with_flight_date(legs).drop("FL_DATE_TS")
-    joined = en.join_route_month(legs, en.first_per_route_month(summary), ["DESCRIPTION"])
+    joined = en.join_route_month(legs, en.first_per_route_month(summary, EXPORT_ORDER), ["DESCRIPTION"])
     joined = joined.withColumn("AIRCRAFT_TYPE", F.lit(None).cast("string"))
     out = en.backfill_codes(joined, read_aircraft_types(spark, types_path), only_blank=False)
-    from contrail.operators.filters import hub_pair_filter
-
-    out = hub_pair_filter(out, hubs=hubs, trim=False)
+    if hubs is not None:
+        out = hub_pair_filter(out, hubs=hubs)
     if out_path:
         write_csv(out.select(*FLIGHT_COLUMNS, "YEAR", "MONTH", "AIRCRAFT_TYPE", "DESCRIPTION"), out_path)
     return out
@@ -108,8 +117,10 @@ def flight_aircraft_from_files(spark: SparkSession, flight_paths, summary: DataF
 
 def flight_weather_from_files(spark: SparkSession, flights: DataFrame, weather_paths,
                               out_path: str | None = None) -> DataFrame:
-    """Flights with departure and arrival weather from observation CSV files."""
-    obs = csv_inferred_scan(spark, weather_paths).withColumn("obs_id", F.monotonically_increasing_id())
+    """Flights with departure and arrival weather from observation CSV files, earlier files first."""
+    paths = [weather_paths] if isinstance(weather_paths, str) else weather_paths
+    obs = union_by_name([csv_inferred_scan(spark, p) for p in paths]).withColumn(
+        "obs_id", F.struct("input_index", F.monotonically_increasing_id().alias("row"))).drop("input_index")
     measures = [c for c in obs.columns if c not in ("station", "valid", "obs_id")]
     buckets = bucketize(observation_scan(obs), measures)
     out = attach_weather(en.prepare_for_weather(flights), buckets)

@@ -56,16 +56,16 @@ def with_description(seg: DataFrame, types: DataFrame) -> DataFrame:
     )
 
 
-def summarize(seg: DataFrame, types: DataFrame, carrier=DEFAULT_CARRIER, hubs=DEFAULT_HUBS) -> DataFrame:
+def summarize(seg: DataFrame, types: DataFrame, carrier=DEFAULT_CARRIER, hubs=DEFAULT_HUBS,
+              keys=SUMMARY_KEYS, order=INPUT_ORDER) -> DataFrame:
     """Carrier route-month summary from canonical rows.
 
-    Rows of ``carrier`` between hubs (compared cleaned), first row per
-    ``(YEAR, MONTH, ORIGIN, DEST, UNIQUE_CARRIER)`` as raw text with null equal
-    to the empty text, in ``(src_file, line_no)`` order, with its aircraft
-    description. The ordering columns are kept for later first-row lookups.
+    Rows of ``carrier`` between hubs (compared cleaned; ``None`` takes all),
+    first row per ``keys`` as raw text with null equal to the empty text, in
+    ``order``, with its aircraft description. The ordering columns are kept for later first-row lookups.
     """
     kept = carrier_hub_filter(seg, carrier=carrier, hubs=hubs)
-    first = keep_first(kept, list(SUMMARY_KEYS), list(INPUT_ORDER), null_as_empty=True)
+    first = keep_first(kept, list(keys), list(order), null_as_empty=True)
     return with_description(first, types)
 
 

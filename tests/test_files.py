@@ -54,3 +54,24 @@ def test_full_enrichment_from_files_runs_end_to_end(spark, data_root, tmp_path):
     written = spark.read.option("header", "true").csv(out)
     assert written.count() == df.count() > 0
     assert {"DEP_tmpf", "ARR_skyc1", "AIRCRAFT_TYPE", "DESCRIPTION"} <= set(written.columns)
+
+
+def test_exports_count_in_the_order_given(spark, tmp_path):
+    def write(name, *lines):
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+        return str(tmp_path / name)
+
+    header = "UNIQUE_CARRIER,ORIGIN,DEST,YEAR,MONTH,AIRCRAFT_TYPE,AIRCRAFT_CONFIG"
+    first = write("b.csv", header, "AA,DFW,ORD,2023,1,614,1", "AA,ORD,DFW,2023,1,,622", "ZZ,XNA,DFW,2023,1,614,1")
+    second = write("a.csv", header, "AA,DFW,ORD,2023,1,622,1")
+    types = write("types.csv", "Code,Description", "614,Small", "622,Large")
+    described = lambda **options: {(r.ORIGIN, r.DEST): r.DESCRIPTION for r in files.segment_summary_from_files(
+        spark, [first, second], types, **options).collect()}
+    assert described() == {("DFW", "ORD"): "Small", ("ORD", "DFW"): ""}
+    assert described(carrier=None, hubs=None) == {("DFW", "ORD"): "Small", ("ORD", "DFW"): "", ("XNA", "DFW"): "Small"}
+
+    early = write("late.csv", "station,valid,tmpf", "DFW,2023-01-01 08:00,50.0")
+    late = write("early.csv", "station,valid,tmpf", "DFW,2023-01-01 08:01,60.0", *["ORD,2023-01-01 08:00,20.0"] * 50)
+    columns = "leg_id long, FL_DATE string, ORIGIN string, DEST string, CRS_DEP_TIME string, DEP_TIME string, CRS_ARR_TIME string, ARR_TIME string"
+    flights = spark.createDataFrame([(1, "2023-01-01", "DFW", "ORD", "0800", "0800", "1000", "1000")], columns)
+    assert files.flight_weather_from_files(spark, flights, [early, late]).first().DEP_tmpf == 50.0
