@@ -30,9 +30,7 @@ CLASSES = 32
 HIDDEN = 16
 # Words whose counts every task holds, the head included.
 FREQUENT_WORDS = 200_000
-# Share of the training documents that the network learns from, in rounds after
-# each of which the weights of all tasks are averaged.
-TRAINING_PERCENT = 10
+# Parts that the training documents are learned in; after each, the weights of all tasks are averaged.
 ROUNDS = 2
 STEPS, LANES, RATE = 16, 64, 0.1
 # In training, longer documents are read in pieces of so many words, each from a new state.
@@ -306,8 +304,8 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.col("text").cast("binary").alias("text"))
     held_out = fold(F.col("doc_id"), 5) == 1
     path = work_path(spark, "likelihoods")
-    corpus = count_words(docs.where(~held_out), f"{path}/counts")
-    sample = docs.where(~held_out & (F.pmod(F.xxhash64("doc_id"), F.lit(100)) < TRAINING_PERCENT))
-    scores = score_documents(docs, corpus, learn_network(sample, corpus), f"{path}/scores")
+    known = docs.where(~held_out)
+    corpus = count_words(known, f"{path}/counts")
+    scores = score_documents(docs, corpus, learn_network(known, corpus), f"{path}/scores")
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(corpus.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -139,6 +139,19 @@ def test_counts_and_base_scores_match_brute_force(spark, monkeypatch):
         assert math.isclose(got[i].base_score, base, rel_tol=1e-9) and got[i].score < 0
 
 
+def test_the_network_learns_from_every_document_that_is_not_held_out(spark, monkeypatch, tmp_path):
+    documents(spark, odd_texts() * 4).write.parquet(f"{tmp_path}/documents.parquet")
+    learned = []
+
+    def learn(texts, corpus):
+        learned.append(texts.count())
+        return language_model.Network(corpus.head).weights
+
+    monkeypatch.setattr(language_model, "learn_network", learn)
+    scores = language_model.document_likelihoods(spark, str(tmp_path))
+    assert learned == [scores.where("not held_out").count()]
+
+
 def test_likelihoods_without_any_document(spark):
     docs = spark.createDataFrame([], "doc_id long, text binary")
     corpus = language_model.count_words(docs, work_path(spark, "counts"))
