@@ -25,14 +25,18 @@ from contrail.llm.language_id import fold
 from contrail.session import work_path
 from contrail.sources.tables import read_table
 
-HEAD_WORDS = 1000
-CLASSES = 32
+HEAD_WORDS = 32_768
+CLASSES = 256
 HIDDEN = 16
 # Words whose counts every task holds, the head included.
 FREQUENT_WORDS = 200_000
 # Parts that the training documents are learned in; after each, the weights of all tasks are averaged.
 ROUNDS = 2
-STEPS, LANES, RATE = 16, 64, 0.1
+STEPS, LANES, RATE = 32, 256, 0.1
+# Squared gradient that a weight's rate starts from: small, so that words seen a few times only are learned too.
+SEEN = 1e-4
+# Weights that are averaged together.
+PART = 65_536
 # In training, longer documents are read in pieces of so many words, each from a new state.
 PIECE = 2000
 END = b" "
@@ -46,7 +50,9 @@ class Network:
         self.n = len(counts) - 1
         mass = np.cumsum(np.sqrt(counts[:-1] + 1.0))
         self.of = np.r_[np.minimum((mass / mass[-1:] * CLASSES).astype(int), CLASSES - 1), CLASSES] if self.n else np.array([CLASSES])
-        self.members = [np.flatnonzero(self.of[:-1] == c) for c in range(CLASSES)]
+        # The words of a class follow one another.
+        ends = np.searchsorted(self.of[:-1], np.arange(CLASSES + 1))
+        self.members = [slice(a, b) for a, b in zip(ends, ends[1:], strict=False)]
         self.shapes = {"x": (self.n + 2, 3 * HIDDEN), "u": (HIDDEN, 3 * HIDDEN), "c": (HIDDEN, CLASSES + 1), "cb": (CLASSES + 1,),
                        "w": (self.n + 1, HIDDEN), "wb": (self.n + 1,)}
         if weights is None:
@@ -99,7 +105,7 @@ class Network:
             e = h[at] @ p["w"][members].T + p["wb"][members]
             e -= e.max(axis=1, keepdims=True)
             total = np.exp(e).sum(axis=1)
-            own = np.arange(len(at)), y[at] - members[0]
+            own = np.arange(len(at)), y[at] - members.start
             out[at] += e[own] - np.log(total)
             if gradient is not None:
                 d = -np.exp(e) / total[:, None]
@@ -111,21 +117,25 @@ class Network:
 
     def backward(self, tape: list, back: np.ndarray, gradient: dict) -> None:
         """Backpropagation through the steps of one window."""
-        carried, u = np.zeros_like(back[0]), self.p["u"]
+        carried, u, inputs = np.zeros_like(back[0]), self.p["u"], []
         for (x, h, z, r, new, b), d in zip(tape[::-1], back[::-1], strict=True):
             d = d + carried
             d_new = d * (1 - z) * (1 - new * new)
             d_gates = np.concatenate([d * (h - new) * z * (1 - z), d_new * b * r * (1 - r)], axis=1)
             d_x = np.concatenate([d_gates, d_new], axis=1)
             d_u = np.concatenate([d_gates, d_new * r], axis=1)
-            np.add.at(gradient["x"], x, d_x)
+            inputs.append(d_x)
             gradient["u"] += h.T @ d_u
             carried = np.where((x == self.n + 1)[:, None], np.float32(0), d * z + d_u @ u.T)
+        words = np.concatenate([x for x, *_ in tape[::-1]])
+        order = np.argsort(words, kind="stable")
+        own, starts = np.unique(words[order], return_index=True)
+        gradient["x"][own] += np.add.reduceat(np.concatenate(inputs)[order], starts)
 
     def train(self, documents: list[np.ndarray]) -> None:
         """One pass of truncated backpropagation with a rate by weight (Adagrad); the state goes on from window to window."""
         inputs, words, _ = lanes(documents, self.n, min(LANES, len(documents)))
-        seen, h = np.full_like(self.weights, 1.0), np.zeros((inputs.shape[1], HIDDEN), np.float32)
+        seen, h = np.full_like(self.weights, SEEN), np.zeros((inputs.shape[1], HIDDEN), np.float32)
         for at in range(0, len(inputs), STEPS):
             k = np.count_nonzero(words[at] >= 0)
             x, y, h = inputs[at:at + STEPS, :k], words[at:at + STEPS, :k], h[:k]
@@ -221,6 +231,14 @@ def count_words(texts: DataFrame, path: str) -> Corpus:
                   np.array([*head, (total[0] or 0) - sum(head)], float))
 
 
+def mean_weights(tasks: pa.Table) -> pa.Table:
+    """The mean of one part of all tasks' weights, each task counted by its words."""
+    total, words = 0.0, 0
+    for n, own in zip(tasks["words"], tasks["weights"], strict=True):
+        total, words = total + n.as_py() * np.frombuffer(own.as_py(), np.float32).astype(float), words + n.as_py()
+    return pa.table({"part": tasks["part"][:1], "weights": pa.array([(total / words).astype(np.float32).tobytes()], pa.binary())})
+
+
 def learn_network(texts: DataFrame, corpus: Corpus) -> np.ndarray:
     """Weights learned from ``texts``: every task trains on its own rows, and the averages go into the next round."""
     spark = texts.sparkSession
@@ -237,14 +255,15 @@ def learn_network(texts: DataFrame, corpus: Corpus) -> np.ndarray:
                     network.train([d[at:at + PIECE] for d in documents for at in range(0, len(d), PIECE)])
                     words += sum(map(len, documents))
             if words:
-                yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([network.weights.astype(float)])], names=["words", "weights"])
+                for part, at in enumerate(range(0, len(network.weights), PART)):
+                    own = network.weights[at:at + PART].tobytes()
+                    yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([words]), pa.array([own], pa.binary())], names=["part", "words", "weights"])
 
         own = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number).select("text")
-        trained = own.mapInArrow(train, "words long, weights array<double>").select("words", F.posexplode("weights").alias("place", "value"))
-        means = trained.groupBy("place").agg((F.sum(F.col("value") * F.col("words")) / F.sum("words")).alias("value")).collect()
+        trained = own.mapInArrow(train, "part long, words long, weights binary")
+        means = trained.groupBy("part").applyInArrow(mean_weights, "part long, weights binary").collect()
         if means:
-            weights = np.zeros(len(weights), np.float32)
-            weights[[r.place for r in means]] = [r.value for r in means]
+            weights = np.concatenate([np.frombuffer(r.weights, np.float32) for r in sorted(means, key=lambda r: r.part)])
     return weights
 
 

@@ -152,6 +152,18 @@ def test_the_network_learns_from_every_document_that_is_not_held_out(spark, monk
     assert learned == [scores.where("not held_out").count()]
 
 
+def test_the_network_tells_words_beyond_the_first_thousand_apart(spark):
+    rng = random.Random(4)
+    common = [f"c{k}" for k in range(1500)]
+    texts = [" ".join([*rng.sample(common, 750), "left right" if i % 2 else "other", *rng.sample(common, 750)]) for i in range(60)]
+    docs = documents(spark, texts).select("doc_id", F.col("text").cast("binary").alias("text")).coalesce(1)
+    corpus = language_model.count_words(docs, work_path(spark, "counts"))
+    weights = language_model.learn_network(docs, corpus)
+    new = documents(spark, ["left right", "left other"]).select("doc_id", F.col("text").cast("binary").alias("text"))
+    after = language_model.score_documents(new, corpus, weights, work_path(spark, "scores")).orderBy("doc_id").collect()
+    assert after[0].base_score == after[1].base_score and after[0].score > after[1].score + 0.01
+
+
 def test_likelihoods_without_any_document(spark):
     docs = spark.createDataFrame([], "doc_id long, text binary")
     corpus = language_model.count_words(docs, work_path(spark, "counts"))
