@@ -27,13 +27,15 @@ from contrail.sources.tables import read_table
 # Common English insults.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
-# Labelled documents that voters and classifier learn from, at most.
+# Labelled documents that the weights of voters and classifier are fitted to, at most; terms are counted in all.
 TRAINING_ROWS = 20_000
 MOST_VOTERS = 64
 # Beginnings of words that may be terms, besides whole words.
 BEGINNINGS = (4, 5, 6)
 # A term's likelihood ratio against chance, and how many times likelier toxic documents must hold it.
 LEAST_EVIDENCE, LEAST_ODDS = 30.0, 8.0
+# The same for beginnings that occur twice in a text. That is rare by chance, so a language with few toxic labels needs no more.
+LEAST_EVIDENCE_TWICE = 12.0
 KNOWN_WORDS = 500_000
 WORDS = re.compile(r"[^\W\d_]+").findall
 
@@ -46,11 +48,16 @@ class Model(NamedTuple):
 
 
 class Terms(dict):
-    """The voter of a word, or -1; up to ``KNOWN_WORDS`` are kept. A term ending in ``*`` is a word's beginning."""
+    """The voter of a word, or -1; up to ``KNOWN_WORDS`` are kept.
+
+    A term ending in ``*`` is a word's beginning; with ``**``, a text must
+    hold it twice.
+    """
 
     def __init__(self, terms):
         super().__init__()
-        self._terms = {t: k for k, t in enumerate(terms)}
+        self._terms = {t.replace("**", "*"): k for k, t in enumerate(terms)}
+        self.twice = {k for k, t in enumerate(terms) if t.endswith("**")}
 
     def __missing__(self, word: str) -> int:
         w = word.lower()
@@ -64,6 +71,9 @@ def votes(text: str | None, terms: Terms) -> Counter:
     """How often each voter's term occurs in a text."""
     found = Counter(map(terms.__getitem__, WORDS(text or "")))
     found.pop(-1, None)
+    for k in terms.twice & found.keys():
+        if found[k] < 2:
+            del found[k]
     return found
 
 
@@ -75,30 +85,38 @@ def features(found: Counter, n_voters: int) -> np.ndarray:
     return row
 
 
-def find_terms(sample: DataFrame) -> tuple[str, ...]:
+def find_terms(labelled: DataFrame) -> tuple[str, ...]:
     """Words and beginnings that labelled toxic documents hold far more often than others.
 
-    ``sample`` has ``text, toxic``. Of terms that contain one another, the
-    shortest that is good enough counts.
+    ``labelled`` has ``text, toxic``. Of terms that contain one another, the
+    shortest that is good enough counts. A beginning may also be a term where
+    it occurs twice: clean texts hold many a beginning once, by chance.
     """
-    def count(batches):
-        n: dict[int, Counter] = {0: Counter(), 1: Counter()}
-        for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                words = {w.lower() for w in WORDS(text.as_py() or "")}
-                n[toxic.as_py()].update(words | {w[:k] + "*" for w in words for k in BEGINNINGS if len(w) >= k})
-                n[toxic.as_py()][""] += 1
-        keys = list({*n[1], ""})
-        yield pa.RecordBatch.from_arrays([pa.array(keys), *(pa.array([n[k][t] for t in keys], pa.int64()) for k in (1, 0))],
-                                         names=["term", "toxic", "clean"])
-        keys = [t for t in n[0] if t not in n[1] and t]
+    def rows(n):
+        keys = list({*n[0], *n[1]})
         for at in range(0, len(keys), 100_000):
             part = keys[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array([0] * len(part), pa.int64()), pa.array([n[0][t] for t in part], pa.int64())],
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.string()), *(pa.array([n[k][t] for t in part], pa.int64()) for k in (1, 0))],
                                              names=["term", "toxic", "clean"])
 
-    counts = sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    def count(batches):
+        n: tuple[Counter, Counter] = Counter(), Counter()
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+                words = [w.lower() for w in WORDS(text.as_py() or "")]
+                own = n[toxic.as_py()]
+                own.update({"", *words})
+                for k in BEGINNINGS:
+                    begun = Counter([w[:k] for w in words if len(w) >= k])
+                    own.update([w + "*" for w in begun])
+                    own.update([w + "**" for w, times in begun.items() if times > 1])
+                if len(n[0]) + len(n[1]) > 1_000_000:
+                    yield from rows(n)
+                    n = Counter(), Counter()
+        yield from rows(n)
+
+    counts = labelled.select("text", "toxic").mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 0").checkpoint()
     total = counts.where("term = ''").first()
     if total is None or not total.toxic or not total.clean:
         return INSULTS
@@ -107,7 +125,8 @@ def find_terms(sample: DataFrame) -> tuple[str, ...]:
     part = lambda k, p: F.when(k > 0, k * F.log(k / (n * F.lit(p)))).otherwise(0.0)
     evidence = 2 * (part(F.col("toxic"), share) + part(F.col("clean"), 1 - share))
     odds = (F.col("toxic") + 0.5) / total.toxic / ((F.col("clean") + 0.5) / total.clean)
-    good = counts.where((F.col("term") != "") & (evidence >= LEAST_EVIDENCE) & (odds >= LEAST_ODDS))
+    least = F.when(F.col("term").endswith("**"), LEAST_EVIDENCE_TWICE).otherwise(LEAST_EVIDENCE)
+    good = counts.where((F.col("term") != "") & (evidence >= least) & (odds >= LEAST_ODDS))
     terms = list(INSULTS)
     for r in good.orderBy(F.desc(evidence), "term").limit(20 * MOST_VOTERS).collect():
         stem = r.term.rstrip("*")
@@ -162,16 +181,17 @@ def linear_classifier(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, steps
 def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     """A model from the labelled documents among ``docs``.
 
-    ``labels`` has ``doc_id, toxic``. At most ``rows`` labelled documents,
-    chosen by a hash of their id, are used. Without both classes among them,
-    the general list of insults votes alone.
+    ``labels`` has ``doc_id, toxic``. Terms are counted in all labelled
+    documents; the weights are fitted to at most ``rows`` of them, chosen by a
+    hash of their id. Without both classes, the general list of insults votes
+    alone.
     """
     checkpoint_dir(docs.sparkSession)
-    chosen = labels.select(F.col("doc_id").alias("labelled"), "toxic").where("labelled is not null and toxic in (0, 1)")
-    chosen = chosen.groupBy("labelled").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("labelled"), "labelled").limit(rows)
-    sample = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "toxic").checkpoint()
-    terms = find_terms(sample)
+    known = labels.select(F.col("doc_id").alias("labelled"), "toxic").where("labelled is not null and toxic in (0, 1)")
+    known = known.groupBy("labelled").agg(F.max("toxic").cast("int").alias("toxic"))
+    texts, is_labelled = docs.select("doc_id", "text"), F.col("doc_id") == F.col("labelled")
+    terms = find_terms(texts.join(known, is_labelled))
+    sample = texts.join(F.broadcast(known.orderBy(F.xxhash64("labelled"), "labelled").limit(rows)), is_labelled)
 
     def vote(batches):
         known = Terms(terms)

@@ -57,6 +57,25 @@ def test_toxic_terms_are_learned_from_labels_and_found_in_other_texts(spark):
     assert all(got[i] < 0.5 for i in range(300, len(got)))
 
 
+def test_toxic_terms_are_counted_in_all_labelled_documents(spark):
+    rng = random.Random(5)
+    docs = documents(spark, [f"{words(rng, 30)} {'blarg' if i % 4 == 0 else ''}" for i in range(200)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    assert "blar*" in toxicity.learn_toxicity(docs, labels, rows=12).terms
+
+
+def test_toxic_texts_of_a_language_with_few_labels_are_found(spark):
+    rng = random.Random(6)
+    ending = lambda: "".join(rng.choice("abcdefghij") for _ in range(4))
+    # Made-up insults: many labels in one language; in the other, eight, and every second clean text has a word that begins alike.
+    common = [(f"{words(rng, 30)} {'blarg' if i % 4 == 0 else ''}", int(i % 4 == 0)) for i in range(400)]
+    rare = [(" ".join([text_in("bb", rng), *(f"zorku{ending()}" for _ in range(4 if i % 5 == 0 else i % 2))]), int(i % 5 == 0)) for i in range(80)]
+    docs = documents(spark, [t for t, _ in common + rare])
+    labels = spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(common + rare) if i < 440], "doc_id long, toxic int")
+    got = {r.doc_id: r.score >= 0.5 for r in toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).collect()}
+    assert [got[i] for i in range(440, 480)] == [bool(toxic) for _, toxic in rare[40:]]
+
+
 def test_toxicity_without_labels_uses_the_general_list(spark):
     docs = documents(spark, ["you stupid idiot, you are trash", "a kind text", None, ""])
     model = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
