@@ -18,14 +18,18 @@ KINDS = ("assign", "access", "hex", "entropy")
 # Strings that may be secrets of no known form, and the shortest one looked at.
 WINDOW = 20
 CANDIDATE = rf"([A-Za-z0-9+=_-]{{{WINDOW},}})"
+# The same with slashes, which base64 has as well as paths and URLs.
+SLASHED = rf"([A-Za-z0-9+/=_-]{{{WINDOW},}})"
 
 # Character classes with the entropy, in bits a character, from which a window
 # of WINDOW characters counts as random. The first class that fits a candidate holds.
 CLASSES = ((r"^[0-9]+$", 9.0), (r"^[0-9A-Fa-f]+$", 3.0), (r"^[a-z0-9]+$|^[A-Z0-9]+$", 3.6), (r"", 3.8))
 
-# Strings that look random and are none: letters only, UUIDs, numbers in groups, sample values.
-ALLOWED = (r"^[A-Za-z+=_-]*$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^[0-9+=_-]*$",
-           r"(?i)example|sample|placeholder|your[_-]")
+# Strings that look random and are none: letters only, UUIDs, numbers in groups, sample values, and paths and
+# URLs: strings with slashes that have a plain word between two of them, or no capital or no small letter.
+ALLOWED = (r"^[A-Za-z+/=_-]*$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^[0-9+/=_-]*$",
+           r"(?i)example|sample|placeholder|your[_-]",
+           r"/[A-Za-z][a-z]{3,}(/|$)|^[A-Za-z][a-z]{3,}/", r"^(?=[^/]*/)([^A-Z]*|[^a-z]*)$")
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -94,8 +98,9 @@ def secret_spans(text: Column) -> Column:
 
     Of each known form, the leftmost non-overlapping matches count; assigned
     values need six characters and access key ids twenty. To these, strings
-    that look random are added where they overlap none of them. A null text
-    has no secrets.
+    that look random are added where they overlap none of them: first whole
+    ones with slashes, then those between slashes, as a path or URL may hold
+    a secret. A null text has no secrets.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -108,9 +113,14 @@ def secret_spans(text: Column) -> Column:
         kind(1, F.filter(located(text, ACCESS), lambda s: F.length(s["value"]) >= 20)),
         kind(2, located(text, HEX)),
     )
+    slashed = kind(3, F.filter(located(text, SLASHED), lambda s: F.when(s["value"].contains("/"), looks_random(s["value"])).otherwise(False)))
     random = kind(3, F.filter(located(text, CANDIDATE), lambda s: looks_random(s["value"])))
-    return F.get(F.transform(F.array(known), lambda old: F.sort_array(F.concat(old, F.filter(
-        random, lambda new: ~F.exists(old, lambda s: (s["start"] < new["stop"]) & (new["start"] < s["stop"])))))), F.lit(0))
+
+    def add(spans, more):
+        return F.get(F.transform(F.array(spans), lambda old: F.concat(old, F.filter(
+            more, lambda new: ~F.exists(old, lambda s: (s["start"] < new["stop"]) & (new["start"] < s["stop"]))))), F.lit(0))
+
+    return F.sort_array(add(add(known, slashed), random))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
