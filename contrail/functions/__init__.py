@@ -19,6 +19,7 @@ from contrail.functions.dates import (
     parse_flight_date,
     parse_observation_time,
     round_quarter_hour,
+    utc_clock,
     utc_date,
 )
 
@@ -43,5 +44,6 @@ __all__ = [
     "parse_flight_date",
     "parse_observation_time",
     "round_quarter_hour",
+    "utc_clock",
     "utc_date",
 ]

@@ -134,6 +134,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
+def utc_clock(ts: Column | str) -> Column:
+    """The UTC clock time of an instant as a naive time, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch())
+
+
 def add_flight_date(df, src: str = "FL_DATE", dst: str = "FL_DATE_TS"):
     """Add the parsed flight date; the stripped text is computed once per row."""
     return (

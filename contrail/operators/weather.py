@@ -9,7 +9,7 @@ a neighbouring bucket has data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.dates import parse_observation_time, round_quarter_hour
@@ -25,10 +25,12 @@ ROLES = (("DEP", "ORIGIN", "DEP_ROUND"), ("ARR", "DEST", "ARR_ROUND"))
 
 def observation_scan(obs: DataFrame, station: str = "station", valid: str = "valid") -> DataFrame:
     """Clean station codes, parse observation times, drop rows whose time fails."""
-    lower = {c.lower() for c in obs.columns}
-    missing = [c for c in (station, valid) if c.lower() not in lower]
+    found = {c.lower(): c for c in obs.columns}
+    missing = [c for c in (station, valid) if c.lower() not in found]
     if missing:
         raise ValueError(f"weather observations lack column(s) {missing}")
+    for c in (station, valid):
+        obs = obs.withColumnRenamed(found[c.lower()], c)
     if dict(obs.dtypes)[valid] != "string":
         # Already a time (for instance inferred from a CSV export): kept as a naive time.
         return obs.withColumn(station, clean_code(station)).withColumn(
@@ -61,6 +63,22 @@ def weather_buckets(scan: DataFrame, measures=MEASURES, order: str = "obs_id",
     return grouped.agg(*aggs)
 
 
+def fill_buckets(buckets: DataFrame, quarters: int = 4) -> DataFrame:
+    """Buckets, and rows for quarter hours without one that follow a bucket within ``quarters`` quarter hours.
+
+    ``filled`` marks the added rows, and ``source_15`` is the time of the bucket
+    that a row's values come from, copied whole. Each bucket makes its own
+    followers up to the next bucket of its station, so no join is needed; a
+    station has at most one bucket a quarter hour.
+    """
+    following = F.lead("valid_15").over(Window.partitionBy("station").orderBy("valid_15"))
+    free = F.timestamp_diff("MINUTE", F.col("valid_15"), following) / 15 - 1
+    copies = buckets.withColumn("_last", F.least(free, F.lit(quarters)).cast("int")).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(0), "_last"))).drop("_last")
+    return copies.withColumns({"source_15": F.col("valid_15"), "filled": F.col("_copy") > 0}).withColumn(
+        "valid_15", F.timestamp_add("MINUTE", F.col("_copy") * 15, F.col("source_15"))).drop("_copy")
+
+
 def _unmatchable_salt(spread_col: str):
     # A key that no station can equal (it starts with NUL) but that spreads
     # rows without a usable key over all partitions instead of one.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contrail.plans import enrichment, flights, models, positions, segments, streams, weather
+from contrail.plans import enrichment, flights, models, positions, segments, streams, turnarounds, weather
 
 JOBS = {
         # flight records
@@ -23,6 +23,9 @@ JOBS = {
         "route_on_time_performance": flights.route_on_time_performance,
         "delay_percentiles_approx": flights.delay_percentiles_approx,
         "flight_file_repair": flights.flight_file_repair,
+        "hub_turnaround_times": turnarounds.hub_turnaround_times,
+        "late_inbound_delay": turnarounds.late_inbound_delay,
+        "hub_ground_peak": turnarounds.hub_ground_peak,
         # segments and aircraft types
         "segment_canonical_scan": segments.segment_canonical_scan,
         "segment_file_layout_report": segments.segment_file_layout_report,
@@ -35,6 +38,7 @@ JOBS = {
         "aircraft_lookup_conflicts": segments.aircraft_lookup_conflicts,
         "segment_aircraft_description": segments.segment_aircraft_description,
         "segment_summary_merge": segments.segment_summary_merge,
+        "segment_network_merge": segments.segment_network_merge,
         "route_month_capacity": segments.route_month_capacity,
         "busiest_routes_topk": segments.busiest_routes_topk,
         "aircraft_mix_by_route_month": segments.aircraft_mix_by_route_month,
@@ -43,6 +47,7 @@ JOBS = {
         "weather_observation_scan": weather.weather_observation_scan,
         "quarter_hour_rounding": weather.quarter_hour_rounding,
         "weather_buckets": weather.weather_buckets,
+        "weather_bucket_fill": weather.weather_bucket_fill,
         "station_bucket_gaps": weather.station_bucket_gaps,
         "weather_station_monthly_stats": weather.weather_station_monthly_stats,
         # enrichment
@@ -59,6 +64,7 @@ JOBS = {
         "request_plan": positions.request_plan,
         "response_retry_resolve": positions.response_retry_resolve,
         "failed_request_report": positions.failed_request_report,
+        "position_refetch_plan": positions.position_refetch_plan,
         "response_unnest": positions.response_unnest,
         "position_dedupe": positions.position_dedupe,
         "position_bbox_filter": positions.position_bbox_filter,
@@ -74,6 +80,7 @@ JOBS = {
         "position_gap_report": positions.position_gap_report,
         "route_month_delay_by_aircraft": enrichment.route_month_delay_by_aircraft,
         "weather_delay_by_visibility": enrichment.weather_delay_by_visibility,
+        "position_weather_enrichment": enrichment.position_weather_enrichment,
         # cross-source matching and models
         "track_to_leg_matching": models.track_to_leg_matching,
         "cancellation_risk_model": models.cancellation_risk_model,

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import DEFAULT_HUBS
-from contrail.functions import add_flight_date, clean_code, description_key, pad_clock, to_number
+from contrail.functions import add_flight_date, clean_code, description_key, pad_clock, round_quarter_hour, to_number, utc_clock
 from contrail.operators.lookups import reverse_lookup
 from contrail.operators.ordering import keep_first
 from contrail.operators.weather import MEASURES, attach_weather
 from contrail.plans import flights as fl
+from contrail.plans import positions as ps
 from contrail.plans import segments as sg
 from contrail.plans import weather as wx
 from contrail.sources.repair import FLIGHT_COLUMNS
@@ -232,6 +233,21 @@ def full_flight_enrichment_job(spark: SparkSession, tables_dir: str, out_path: s
     write_table(full_flight_enrichment(spark, tables_dir), out_path)
 
 
+def position_weather_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tracked position with the weather at its destination at the arrival time that it reported."""
+    rows = ps.position_ingest(spark, tables_dir)
+    keyed = rows.withColumns({"dest": clean_code("dest_iata"), "eta_15": round_quarter_hour(utc_clock("eta")),
+                              "_row": F.xxhash64("fr24_id", "timestamp", "tick")})
+    out = attach_weather(keyed, wx.buckets(spark, tables_dir), roles=(("ARR", "dest", "eta_15"),), spread_col="_row").drop("_ARR_hit", "_row")
+    lead = ["fr24_id", "timestamp", "dest", "eta_15", *(f"ARR_{m}" for m in MEASURES)]
+    return out.select(*lead, *[c for c in rows.columns if c not in lead])
+
+
+def position_weather_enrichment_job(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Write the positions with their arrival weather."""
+    write_table(position_weather_enrichment(spark, tables_dir), out_path)
+
+
 # ------------------------------------------------------------ added reports
 
 VISIBILITY_BANDS = ((1.0, "below 1 mi"), (3.0, "1 to 3 mi"), (5.0, "3 to 5 mi"))

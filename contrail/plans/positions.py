@@ -117,7 +117,7 @@ def snapshot_grid(spark: SparkSession, start: str, end: str, step_seconds: int)
 
 def request_plan(spark: SparkSession, tables_dir: str, start: str = "2024-01-01 00:00:00",
                  end: str = "2024-01-01 23:59:59", step_seconds: int = 1800, size: int = 15,
-                 box=CONTINENTAL_BOX, row_limit: int = 1000) -> DataFrame:
+                 box=CONTINENTAL_BOX, row_limit: int = 1000, operating_as: str = "AAL", painted_as: str = "AAL") -> DataFrame:
     """One request per route batch and snapshot time, carrying the constant filters.
 
     Snapshot times run from ``start`` to ``end`` inclusive (UTC) every
@@ -134,7 +134,29 @@ def request_plan(spark: SparkSession, tables_dir: str, start: str = "2024-01-01
     seq = (F.col("batch_no") - 1) * n_ticks + (F.col("tick") - t0) / step_seconds + 1
     return plan.select(
         seq.cast("long").alias("seq"), "batch_no", "tick", "routes", F.lit(bounds).alias("bounds"),
-        F.lit(row_limit).cast("int").alias("row_limit"),
+        F.lit(row_limit).cast("int").alias("row_limit"), F.lit(operating_as).alias("operating_as"), F.lit(painted_as).alias("painted_as"),
+    )
+
+
+def refetch_plan(responses: DataFrame, route_batches: DataFrame, step_seconds: int = 1800) -> DataFrame:
+    """Planned requests without data: ``run_id, batch_no, tick, routes, reason``.
+
+    A run covers the UTC day of its first snapshot time, with one request per
+    batch of ``route_batches`` and time of day. ``reason`` is ``never_landed``
+    where no response came at all, and ``failed`` where none was accepted.
+    Responses outside the plan don't count.
+    """
+    first_second = F.floor(F.min("tick") / 86400) * 86400
+    runs = responses.where("run_id is not null").groupBy("run_id").agg(first_second.alias("day"))
+    n_batches = route_batches.agg(F.coalesce(F.max("batch_no"), F.lit(0))).first()[0]
+    numbers = F.filter(F.sequence(F.lit(0), F.lit(n_batches)), lambda n: n > 0)
+    ticks = F.sequence(F.col("day"), F.col("day") + 86399, F.lit(step_seconds).cast("long"))
+    plan = runs.select("run_id", "day", F.explode(numbers).alias("batch_no")).select("run_id", "batch_no", F.explode(ticks).alias("tick"))
+    landed = resolve_requests(responses).groupBy("run_id", "batch_no", "tick").agg(F.max("ok").alias("_ok"))
+    return (
+        plan.join(landed, ["run_id", "batch_no", "tick"], "left").where(~F.coalesce("_ok", F.lit(False)))
+        .join(route_batches.select("batch_no", "routes"), "batch_no")
+        .select("run_id", "batch_no", "tick", "routes", F.when(F.col("_ok").isNull(), "never_landed").otherwise("failed").alias("reason"))
     )
 
 
@@ -154,6 +176,11 @@ def response_retry_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def position_refetch_plan(spark: SparkSession, tables_dir: str, step_seconds: int = 1800) -> DataFrame:
+    """Every planned request that has no data yet, to be sent again, with the reason."""
+    return refetch_plan(load_responses(spark, tables_dir), route_batches(spark, tables_dir), step_seconds)
+
+
 def failed_request_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests whose snapshot was lost, with the statuses of their attempts."""
     return (

@@ -64,9 +64,7 @@ def summarize(seg: DataFrame, types: DataFrame, carrier=DEFAULT_CARRIER, hubs=DE
     first row per ``keys`` as raw text with null equal to the empty text, in
     ``order``, with its aircraft description. The ordering columns are kept for later first-row lookups.
     """
-    kept = carrier_hub_filter(seg, carrier=carrier, hubs=hubs)
-    first = keep_first(kept, list(keys), list(order), null_as_empty=True)
-    return with_description(first, types)
+    return merge_segments(seg, types, carrier, hubs, keys, order=order)
 
 
 # -------------------------------------------------------------------- queries
@@ -79,6 +77,38 @@ def segment_canonical_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+NETWORK_KEYS = (*SUMMARY_KEYS, "AIRCRAFT_TYPE")
+
+
+def merge_segments(seg: DataFrame, types: DataFrame | None, carrier=None, hubs=None, keys=NETWORK_KEYS, minimal: bool = False,
+                   order=INPUT_ORDER) -> DataFrame:
+    """Canonical segment rows merged into one table; each step but the merge can be left out.
+
+    ``carrier`` and ``hubs`` filter rows, ``keys`` keeps the first row of each
+    key in ``order`` (an unknown column is an error), ``types`` adds
+    descriptions, and ``minimal`` reduces the columns to those of the
+    route-month summary that are there. ``None`` leaves a step out.
+    """
+    rows = carrier_hub_filter(seg, carrier=carrier, hubs=hubs)
+    if keys is not None:
+        rows = keep_first(rows, list(keys), list(order), null_as_empty=True)
+    if types is not None:
+        rows = with_description(rows, types)
+    return rows.select(*[c for c in SUMMARY_COLUMNS if c in rows.columns]) if minimal else rows
+
+
+def segment_network_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All segment rows of every carrier and airport, one per route, month, carrier and aircraft type, with descriptions."""
+    rows = merge_segments(canonical_segments(spark, tables_dir), load_types(spark, tables_dir))
+    return rows.select("seg_id", "UNIQUE_CARRIER", "ORIGIN", "DEST", "YEAR", "MONTH", "AIRCRAFT_TYPE", "DEPARTURES_PERFORMED", "SEATS",
+                       "PASSENGERS", "DISTANCE", "DESCRIPTION")
+
+
+def segment_network_merge_job(spark: SparkSession, tables_dir: str, out_path: str, **steps) -> None:
+    """Write the merged table, replacing earlier output; ``steps`` as in :func:`merge_segments`."""
+    write_table(merge_segments(canonical_segments(spark, tables_dir), load_types(spark, tables_dir), **steps), out_path)
+
+
 def segment_file_layout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which alias column supplies each logical column in each segment file."""
     return layout_report(load_segments(spark, tables_dir))
