@@ -87,6 +87,7 @@ JOBS = {
         "arrival_time_model": models.arrival_time_model,
         # streaming
         "position_stream_ingest": streams.position_stream_ingest,
+        "position_table_compaction": streams.position_table_compaction,
         "weather_stream_buckets": streams.weather_stream_buckets,
         "flight_stream_weather": streams.flight_stream_weather,
 }

@@ -111,3 +111,54 @@ def test_positions_without_time_arrive_in_a_later_delivery(spark, tmp_path):
         stream = spark.readStream.schema(RESP_SCHEMA).parquet(f"{landing}/*")
         start_position_stream(spark, stream, table, str(tmp_path / "ckpt")).awaitTermination()
     assert sorted(r.timestamp is None for r in read_position_table(spark, table).collect()) == [False, True]
+
+
+def test_shuffled_files_lose_no_position(spark, data_root, tmp_path):
+    from contrail.plans import positions, streams
+
+    table = spark.read.parquet(os.path.join(data_root, "sf0.1", "pos_responses.parquet"))
+    table.repartition(4, F.xxhash64("response_id")).write.parquet(str(tmp_path / "pos_responses.parquet"))
+    got = streams.position_stream_ingest(spark, str(tmp_path))
+    expected = positions.position_ingest(spark, str(tmp_path)).select(*got.columns)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_replay_lands_every_row_once_in_rising_order(spark, tmp_path):
+    from contrail.streaming.replay import replay
+
+    t0 = dt.datetime(2024, 1, 1)
+    # Half of all rows share one time, and some have none.
+    rows = [(i, None if i % 10 == 9 else t0 + dt.timedelta(hours=i % 7 if i % 2 else 3)) for i in range(200)]
+    table, seen = spark.createDataFrame(rows, "n int, at timestamp_ntz").repartition(5), []
+    for slices in (1, 12):
+        landing, seen = str(tmp_path / f"landing{slices}"), []
+        replay(table, "at", landing, lambda stream, seen=seen, landing=landing: seen.append({r.n: r["at"] for r in spark.read.parquet(landing).collect()}), slices)
+        assert len(seen[-1]) == 200 == spark.read.parquet(landing).count() and 1 <= len(seen) <= slices
+        for before, after in zip(seen, seen[1:], strict=False):
+            assert max(t for t in before.values() if t) < min(t for n, t in after.items() if n not in before)
+    assert len(seen) > 2
+
+
+def test_merging_batches_keeps_rows_and_readers(spark, tmp_path):
+    from contrail.streaming.batches import BATCH, merge_batches, read_batches, replaced_folders, stored_rows, write_batch
+
+    path = str(tmp_path / "table")
+    write = lambda n, *rows: write_batch(spark.createDataFrame(rows, "k string, n int"), n, path)
+    order = [F.col(BATCH).desc()]
+    for n in range(12):
+        write(n, ("a", n), (None, n), (f"k{n}", n))
+    read = lambda: {r.k: r.n for r in read_batches(spark, path, ["k"], order).collect()}
+    before, reader = read(), read_batches(spark, path, ["k"], order)
+    assert merge_batches(spark, path, ["k"], order) and read() == before
+    assert {r.k: r.n for r in reader.collect()} == before
+    assert len(stored_rows(spark, path).inputFiles()) < 12
+    assert not merge_batches(spark, path, ["k"], order) and len(replaced_folders(spark, path)) == 11
+    # The newest batch is written again, and the stream goes on.
+    write(11, ("a", 50), ("k11", 11))
+    write(12, ("z", 1), ("k3", 99))
+    after = before | {"a": 50, None: 10, "z": 1, "k3": 99}
+    assert read() == after and merge_batches(spark, path, ["k"], order) and read() == after
+    # A merge that stopped half-way has no mark of success and isn't read.
+    spark.createDataFrame([("bad", 0, 0)], f"k string, n int, {BATCH} int").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/_merged/000000099-x")
+    assert read() == after
