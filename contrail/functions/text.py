@@ -16,6 +16,10 @@ _SPACE_RUN = r"(?U)\s+"
 # Text values that CSV exports use for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null", "<NA>")
 
+# All texts that statistics packages write for a missing value.
+MISSING_TEXTS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+                 "NaN", "None", "n/a", "nan", "null")
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -59,6 +59,7 @@ JOBS = {
         "weather_coverage_by_hub_month": enrichment.weather_coverage_by_hub_month,
         "weather_delay_profile": enrichment.weather_delay_profile,
         "full_flight_enrichment": enrichment.full_flight_enrichment,
+        "flight_export_enrichment": enrichment.flight_export_enrichment,
         # positions
         "route_batches": positions.route_batches,
         "request_plan": positions.request_plan,

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail import DEFAULT_HUBS
+from contrail import DEFAULT_CARRIER, DEFAULT_HUBS
 from contrail.functions import add_flight_date, clean_code, description_key, pad_clock, round_quarter_hour, to_number, utc_clock
+from contrail.functions.text import MISSING_TEXTS, null_tokens_to_null
+from contrail.operators.filters import hub_pair_filter
 from contrail.operators.lookups import reverse_lookup
 from contrail.operators.ordering import keep_first
 from contrail.operators.weather import MEASURES, attach_weather
@@ -21,6 +23,7 @@ from contrail.plans import flights as fl
 from contrail.plans import positions as ps
 from contrail.plans import segments as sg
 from contrail.plans import weather as wx
+from contrail.session import work_path
 from contrail.sources.repair import FLIGHT_COLUMNS
 from contrail.sources.sinks import write_table
 
@@ -67,6 +70,25 @@ def backfill_codes(df: DataFrame, types: DataFrame, code_col: str = "AIRCRAFT_TY
     return out.withColumn(code_col, new).drop("_dk", "_code")
 
 
+def route_month_types(summary: DataFrame, types: DataFrame, only_blank: bool = False, order=sg.INPUT_ORDER) -> DataFrame:
+    """The first summary row of each route and month, with the code recovered from its description; stored.
+
+    There are far fewer of these rows than flights. As they are stored, Spark
+    knows their size, and flights move only if they are too many to broadcast.
+    """
+    first = first_per_route_month(summary, order).select("ORIGIN", "DEST", "_y", "_m", "AIRCRAFT_TYPE", "DESCRIPTION")
+    path = work_path(summary.sparkSession, "route-month-types")
+    backfill_codes(first, types, only_blank=only_blank).write.parquet(path)
+    return summary.sparkSession.read.parquet(path)
+
+
+def with_aircraft(legs: DataFrame, by_route_month: DataFrame) -> DataFrame:
+    """Flights with padded clocks, ``YEAR``, ``MONTH``, and the aircraft of their route and month."""
+    for c in fl.CLOCK_COLUMNS:
+        legs = legs.withColumn(c, pad_clock(c))
+    return join_route_month(fl.with_flight_date(legs), by_route_month, ["DESCRIPTION", "AIRCRAFT_TYPE"])
+
+
 def aircraft_enriched(spark: SparkSession, tables_dir: str, with_delays: bool = False,
                       dedupe: bool = False) -> DataFrame:
     """Flight legs with padded clocks, YEAR/MONTH, DESCRIPTION and AIRCRAFT_TYPE (all columns kept).
@@ -79,13 +101,7 @@ def aircraft_enriched(spark: SparkSession, tables_dir: str, with_delays: bool =
         legs = fl.dedupe_legs(legs)
     if with_delays:
         legs = fl.with_delays(legs)
-    for c in fl.CLOCK_COLUMNS:
-        legs = legs.withColumn(c, pad_clock(c))
-    legs = fl.with_flight_date(legs)
-    summary = first_per_route_month(sg.segment_summary(spark, tables_dir))
-    joined = join_route_month(legs, summary, ["DESCRIPTION"])
-    joined = joined.withColumn("AIRCRAFT_TYPE", F.lit(None).cast("string"))
-    return backfill_codes(joined, sg.load_types(spark, tables_dir), only_blank=False)
+    return with_aircraft(legs, route_month_types(sg.segment_summary(spark, tables_dir), sg.load_types(spark, tables_dir)))
 
 
 AIRCRAFT_OUTPUT = ("leg_id", *FLIGHT_COLUMNS, "YEAR", "MONTH", "AIRCRAFT_TYPE", "DESCRIPTION")
@@ -101,21 +117,23 @@ def flight_aircraft_enrichment_job(spark: SparkSession, tables_dir: str, out_pat
     write_table(aircraft_enriched(spark, tables_dir).select(*AIRCRAFT_OUTPUT, "src_file", "line_no"), out_path)
 
 
+def described_hub_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment rows of the default carrier between hubs, with aircraft descriptions."""
+    return sg.merge_segments(sg.canonical_segments(spark, tables_dir), sg.load_types(spark, tables_dir), DEFAULT_CARRIER, DEFAULT_HUBS, keys=None)
+
+
 def route_month_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aircraft type and description of the first hub summary row for each flight's route and month."""
-    seg = sg.canonical_segments(spark, tables_dir)
-    from contrail.operators.filters import carrier_hub_filter
-
-    summary = sg.with_description(carrier_hub_filter(seg), sg.load_types(spark, tables_dir))
     legs = fl.with_flight_date(fl.load_legs(spark, tables_dir))
-    joined = join_route_month(legs, first_per_route_month(summary), ["AIRCRAFT_TYPE", "DESCRIPTION"])
+    joined = join_route_month(legs, first_per_route_month(described_hub_segments(spark, tables_dir)), ["AIRCRAFT_TYPE", "DESCRIPTION"])
     return joined.select("leg_id", "AIRCRAFT_TYPE", "DESCRIPTION")
 
 
 def aircraft_code_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route-month aircraft codes, with missing ones recovered from the description."""
-    base = route_month_aircraft(spark, tables_dir)
-    return backfill_codes(base, sg.load_types(spark, tables_dir)).select("leg_id", "AIRCRAFT_TYPE", "DESCRIPTION")
+    known = route_month_types(described_hub_segments(spark, tables_dir), sg.load_types(spark, tables_dir), only_blank=True)
+    legs = fl.with_flight_date(fl.load_legs(spark, tables_dir))
+    return join_route_month(legs, known, ["AIRCRAFT_TYPE", "DESCRIPTION"]).select("leg_id", "AIRCRAFT_TYPE", "DESCRIPTION")
 
 
 def aircraft_coverage_by_month(spark: SparkSession, tables_dir: str, carrier: str = "AA",
@@ -233,6 +251,32 @@ def full_flight_enrichment_job(spark: SparkSession, tables_dir: str, out_path: s
     write_table(full_flight_enrichment(spark, tables_dir), out_path)
 
 
+EXPORT_OUTPUT = ("file_name", "line_no", "FL_DATE", "ORIGIN", "DEST", "YEAR", "MONTH", "AIRCRAFT_TYPE", "DESCRIPTION", "DEP_ROUND", "ARR_ROUND",
+                 "DEP_tmpf", "ARR_tmpf", "DEP_skyc1", "ARR_skyc1")
+
+
+def without_missing_texts(rows: DataFrame) -> DataFrame:
+    """Repaired export rows whose texts for a missing value are null."""
+    numbers = {c: F.when(~F.isnan(c), F.col(c)) for c, kind in rows.dtypes if kind == "double"}
+    return rows.withColumns({c: null_tokens_to_null(c, MISSING_TEXTS) for c in FLIGHT_COLUMNS if c not in numbers} | numbers)
+
+
+def flight_export_enrichment(spark: SparkSession, tables_dir: str, hubs=None) -> DataFrame:
+    """Raw export files to the final flight table, one row a data line; with ``hubs``, only flights between them."""
+    rows = without_missing_texts(fl.flight_file_repair(spark, tables_dir))
+    legs = with_aircraft(rows, route_month_types(sg.segment_summary(spark, tables_dir), sg.load_types(spark, tables_dir)))
+    if hubs is not None:
+        legs = hub_pair_filter(legs, hubs=hubs)
+    keyed = prepare_for_weather(legs).withColumn("_row", F.xxhash64("file_name", "line_no"))
+    out = attach_weather(keyed, wx.buckets(spark, tables_dir), spread_col="_row").drop("_row")
+    return out.select(*EXPORT_OUTPUT, *[c for c in out.columns if c not in EXPORT_OUTPUT])
+
+
+def flight_export_enrichment_job(spark: SparkSession, tables_dir: str, out_path: str, hubs=None) -> None:
+    """Write the final flight table of the export files."""
+    write_table(flight_export_enrichment(spark, tables_dir, hubs), out_path)
+
+
 def position_weather_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tracked position with the weather at its destination at the arrival time that it reported."""
     rows = ps.position_ingest(spark, tables_dir)

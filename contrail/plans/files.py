@@ -17,19 +17,20 @@ output path is given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail import DEFAULT_CARRIER, DEFAULT_HUBS
+from contrail.functions.text import MISSING_TEXTS, null_tokens_to_null
 from contrail.operators.filters import hub_pair_filter
-from contrail.operators.segments import SEGMENT_ALIASES, canonical_scan, require_columns, resolve_aliases, union_by_name
+from contrail.operators.segments import PASS_THROUGH, REQUIRED, SEGMENT_ALIASES, canonical_scan, union_by_name
 from contrail.operators.weather import attach_weather, weather_buckets as bucketize, observation_scan
-from contrail.functions import pad_clock
 from contrail.plans import enrichment as en
-from contrail.plans import flights as fl
 from contrail.plans.segments import SUMMARY_KEYS, summarize
+from contrail.session import work_path
 from contrail.sources.csv import csv_inferred_scan, csv_string_scan
-from contrail.sources.repair import FLIGHT_COLUMNS, repair_flight_files
+from contrail.sources.lines import numbered_lines
+from contrail.sources.repair import FLIGHT_COLUMNS, scan_flight_exports
 from contrail.sources.sinks import write_csv
 
 
@@ -37,33 +38,46 @@ from contrail.sources.sinks import write_csv
 EXPORT_ORDER = ("seg_id",)
 
 
-def read_segment_exports(spark: SparkSession, paths) -> DataFrame:
-    """Segment exports, one scan per file so differing headers never misalign.
+def plain_path(path: Column) -> Column:
+    """A path without scheme and host, and with its escapes resolved."""
+    return F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "^[A-Za-z0-9]+:(//[^/]*)?|/+$", "")
 
-    Each file supplies a logical column from its first alias only, so a blank
-    aircraft type isn't filled from another column. Rows carry ``src_file``,
-    their place over all files as ``seg_id`` and their position within the file as
-    ``line_no`` (data lines from 2, after the header).
-    """
-    aliases = {name.lower() for names in SEGMENT_ALIASES.values() for name in names}
-    frames = []
-    for p in paths:
-        df = csv_string_scan(spark, p)
-        require_columns(df, p)
-        found = {logical: names[0] for logical, names in resolve_aliases(df.columns).items() if names}
-        frames.append(df.select(*[F.col(f"`{c}`").alias(logical) for logical, c in found.items()],
-                                *[F.col(f"`{c}`") for c in df.columns if c.lower() not in aliases]))
-    rows = union_by_name(frames)
-    from contrail.operators.ordering import ordinal
 
-    ranked = ordinal(rows.withColumn("_mid", F.monotonically_increasing_id()), ["input_index", "_mid"], "_ord")
-    w_first = ranked.groupBy("input_index").agg(F.min("_ord").alias("_first"))
-    return (
-        ranked.join(F.broadcast(w_first), "input_index")
-        .withColumn("line_no", (F.col("_ord") - F.col("_first") + 2).cast("int"))
-        .withColumn("seg_id", F.col("_ord") - 1)
-        .drop("_mid", "_ord", "_first")
-    )
+def read_segment_exports(spark: SparkSession, paths) -> DataFrame:
+    """Segment exports with canonical columns, read in one scan although their headers differ.
+
+    Each file's header says at which place of a line a column stands, and a
+    join with the headers, one row a file, picks the fields. A file supplies a
+    logical column from its first alias only, so a blank aircraft type isn't
+    filled from another column. Rows carry ``src_file``, their place over all
+    files in the order given as ``seg_id``, and their line in the file as
+    ``line_no`` (the header is line 1).
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    lines = numbered_lines(spark, paths)
+    names = F.split(F.upper(F.regexp_replace(F.min_by("line", "line_no"), "[\"\\ufeff]", "")), " *, *")
+    heads = lines.groupBy("path", "file_name").agg(names.alias("names"), F.max("line_no").alias("n"))
+    given = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "input int, given string").select("input", plain_path(F.col("given")).alias("given"))
+    # A path may name a file or the folder that holds it.
+    own = F.array(plain_path(F.col("path")), F.regexp_replace(plain_path(F.col("path")), "/[^/]*$", ""))
+    heads = heads.withColumn("given", F.explode(own)).join(given, "given", "left").groupBy("path").agg(
+        F.min("input").alias("input"), F.first("file_name").alias("file_name"), F.first("names").alias("names"), F.first("n").alias("n"))
+    columns = SEGMENT_ALIASES | {c: (c,) for c in PASS_THROUGH}
+    place = lambda c: F.coalesce(*[F.nullif(F.array_position("names", a), F.lit(0)) for a in columns[c]])
+    before = Window.orderBy("input", "path").rowsBetween(Window.unboundedPreceding, -1)
+    stored = work_path(spark, "headers")
+    heads.select("path", F.size("names").alias("width"), (F.coalesce(F.sum(F.col("n") - 1).over(before), F.lit(0)) - 2).alias("shift"),
+                 "file_name", *[place(c).alias(f"at_{c}") for c in columns]).write.parquet(stored)
+    heads = spark.read.parquet(stored)
+    for c in REQUIRED:
+        if lacking := heads.where(F.col(f"at_{c}").isNull()).first():
+            raise ValueError(f"{lacking.file_name} has no column for {c}")
+    width = heads.agg(F.max("width")).first()[0] or 1
+    fields = F.from_csv("line", ", ".join(f"f{k} STRING" for k in range(width)), {"mode": "PERMISSIVE", "escape": '"'})
+    rows = lines.where("line_no > 1").join(heads.drop("file_name", "width"), "path")
+    rows = rows.withColumn("fields", fields).withColumn("fields", F.array(*[f"fields.f{k}" for k in range(width)]))
+    return rows.select((F.col("line_no") + F.col("shift")).alias("seg_id"), F.col("file_name").alias("src_file"), F.col("line_no").cast("int").alias("line_no"),
+                       *[null_tokens_to_null(F.get("fields", F.col(f"at_{c}").cast("int") - 1), MISSING_TEXTS).alias(c) for c in columns])
 
 
 def read_aircraft_types(spark: SparkSession, path: str) -> DataFrame:
@@ -89,11 +103,7 @@ def segment_summary_from_files(spark: SparkSession, segment_paths, types_path: s
 
 def read_flight_export(spark: SparkSession, paths) -> DataFrame:
     """On-time export files, repaired, as flight rows with ``leg_id``, ``src_file`` and ``line_no``."""
-    if isinstance(paths, str):
-        paths = [paths]
-    files = spark.read.option("wholetext", "true").text(paths).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
-    rows = repair_flight_files(files).drop("n_fields")
+    rows = en.without_missing_texts(scan_flight_exports(spark, paths))
     return rows.select(F.xxhash64("file_name", "line_no").alias("leg_id"), F.col("file_name").alias("src_file"),
                        (F.col("line_no") + 1).cast("int").alias("line_no"), *FLIGHT_COLUMNS)
 
@@ -102,12 +112,8 @@ def flight_aircraft_from_files(spark: SparkSession, flight_paths, summary: DataF
                                out_path: str | None = None, hubs=None) -> DataFrame:
     """Flights from export files with route-month aircraft types; with ``hubs``, only those between them."""
     legs = read_flight_export(spark, flight_paths)
-    for c in fl.CLOCK_COLUMNS:
-        legs = legs.withColumn(c, pad_clock(c))
-    legs = fl.with_flight_date(legs).drop("FL_DATE_TS")
-    joined = en.join_route_month(legs, en.first_per_route_month(summary, EXPORT_ORDER), ["DESCRIPTION"])
-    joined = joined.withColumn("AIRCRAFT_TYPE", F.lit(None).cast("string"))
-    out = en.backfill_codes(joined, read_aircraft_types(spark, types_path), only_blank=False)
+    known = en.route_month_types(summary, read_aircraft_types(spark, types_path), order=EXPORT_ORDER)
+    out = en.with_aircraft(legs, known).drop("FL_DATE_TS")
     if hubs is not None:
         out = hub_pair_filter(out, hubs=hubs)
     if out_path:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.functions.text import NULL_TOKENS, null_tokens_to_null
+from contrail.functions.text import MISSING_TEXTS, null_tokens_to_null
 
 _READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "false", "mode": "PERMISSIVE"}
 
 
-def csv_string_scan(spark: SparkSession, paths, tokens=NULL_TOKENS) -> DataFrame:
+def csv_string_scan(spark: SparkSession, paths, tokens=MISSING_TEXTS) -> DataFrame:
     """Read headered CSV files with every column as text.
 
     Each path is read on its own so that files with different headers never

@@ -4,15 +4,17 @@ Two defects occur in exports: a header whose ``DEP_TIME`` is broken by a
 line break (``DEP_`` + newline + ``TIME``), and a first data row fused to the
 header line after ``DIVERTED`` with a single space. Each file's text is
 repaired as one value and split into lines inside Spark; CSV fields are then
-parsed with ``from_csv``. A file is handled by one task, so the work scales
-with the number of files; their size only needs to fit one task.
+parsed with ``from_csv``. Files held in a table are handled by one task each;
+``scan_flight_exports`` reads files from storage in splits, of whatever size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.sources.lines import numbered_lines
+
 # The 13 positional columns of an on-time export.
 FLIGHT_COLUMNS = (
     "FL_DATE", "MKT_UNIQUE_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST",
@@ -43,9 +45,26 @@ def repair_flight_files(files: DataFrame, name_col: str = "file_name", content_c
         F.col(name_col).alias("file_name"),
         F.filter(data, lambda ln: F.length(ln) > 0).alias("_lines"),
     ).select("file_name", F.posexplode("_lines").alias("_pos", "_line"))
-    parsed = exploded.select(
+    return parse_lines(exploded.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "_line"))
+
+
+def scan_flight_exports(spark: SparkSession, paths) -> DataFrame:
+    """Export files read in splits, repaired; the rows of ``repair_flight_files``.
+
+    A header is known by its first and last names. Where it is broken, both
+    parts go, and of a line fused to it, the names before the data. Quoted
+    values can't hold line breaks.
+    """
+    data = F.regexp_replace("value", "^(FL_DATE|TIME),.*,DIVERTED( |$)", "")
+    lines = numbered_lines(spark, paths, F.when(~F.endswith("value", F.lit(",DEP_")), data))
+    return parse_lines(lines.select("file_name", F.col("line_no").cast("int").alias("line_no"), F.col("line").alias("_line")))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, line_no``, the flight columns and ``n_fields`` of each ``_line``."""
+    parsed = lines.select(
         "file_name",
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
+        "line_no",
         F.from_csv(F.col("_line"), _TEXT_SCHEMA, {"mode": "PERMISSIVE", "escape": '"'}).alias("r"),
         _field_count(F.col("_line")).alias("n_fields"),
     )
@@ -65,4 +84,4 @@ def _field_count(line):
     return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
 
 
-__all__ = ["repair_flight_files", "FLIGHT_COLUMNS"]
+__all__ = ["repair_flight_files", "scan_flight_exports", "FLIGHT_COLUMNS"]
