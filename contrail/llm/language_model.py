@@ -12,6 +12,8 @@ frequent are, and the others are looked up by a join.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from heapq import heapreplace
 from math import log10
 from typing import NamedTuple
 
@@ -26,7 +28,7 @@ from contrail.session import work_path
 from contrail.sources.tables import read_table
 
 HEAD_WORDS = 32_768
-CLASSES = 256
+CLASSES = 64
 HIDDEN = 16
 # Words whose counts every task holds, the head included.
 FREQUENT_WORDS = 200_000
@@ -39,6 +41,10 @@ SEEN = 1e-4
 PART = 65_536
 # In training, longer documents are read in pieces of so many words, each from a new state.
 PIECE = 2000
+# Words that are learned or scored together; a longer document makes a part of its own.
+PART_WORDS = 500_000
+# Words whose likelihoods are computed in one call.
+TOGETHER = 32_768
 END = b" "
 
 
@@ -64,6 +70,8 @@ class Network:
             weights = np.concatenate([p[k].ravel() for k in self.shapes])
         self.weights = weights.astype(np.float32)
         self.p = self.views(self.weights)
+        # While learning: the sums of squared gradients, and the gradient of a window.
+        self.seen = self.flat = None
 
     def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         ends = np.cumsum([0, *(int(np.prod(s)) for s in self.shapes.values())])
@@ -133,68 +141,102 @@ class Network:
         gradient["x"][own] += np.add.reduceat(np.concatenate(inputs)[order], starts)
 
     def train(self, documents: list[np.ndarray]) -> None:
-        """One pass of truncated backpropagation with a rate by weight (Adagrad); the state goes on from window to window."""
-        inputs, words, _ = lanes(documents, self.n, min(LANES, len(documents)))
-        seen, h = np.full_like(self.weights, SEEN), np.zeros((inputs.shape[1], HIDDEN), np.float32)
-        for at in range(0, len(inputs), STEPS):
-            k = np.count_nonzero(words[at] >= 0)
-            x, y, h = inputs[at:at + STEPS, :k], words[at:at + STEPS, :k], h[:k]
-            flat = np.zeros_like(self.weights)
-            gradient = self.views(flat)
-            states, tape = self.forward(x, h)
+        """One pass of truncated backpropagation with a rate by weight (Adagrad); the state goes on from window to window.
+
+        Of the input vectors, only those of the words in a window change.
+        """
+        if self.seen is None:
+            self.seen, self.flat = np.full_like(self.weights, SEEN), np.zeros_like(self.weights)
+        flat, gradient = self.flat, self.views(self.flat)
+        own, rest = lanes(documents, self.n, min(LANES, len(documents))), slice(gradient["x"].size, None)
+        tables = self.p["x"], self.views(self.seen)["x"], gradient["x"]
+        h = np.zeros((len(own.size), HIDDEN), np.float32)
+        for at in range(0, own.steps, STEPS):
+            x, y, _ = own.window(at, STEPS)
+            states, tape = self.forward(x, h[:x.shape[1]])
             real = y >= 0
             back = np.zeros_like(states)
             _, back[real] = self.log_likelihood(states[real], y[real], gradient)
             self.backward(tape, back, gradient)
-            flat /= max(1, len(x))
-            seen += flat * flat
-            self.weights += RATE * flat / np.sqrt(seen)
+            words = np.unique(x)
+            for part, (weights, seen, found) in ((words, tables), (rest, (self.weights, self.seen, flat))):
+                step = found[part] / len(x)
+                seen[part] += step * step
+                weights[part] += RATE * step / np.sqrt(seen[part])
+                found[part] = 0
             h = states[-1]
 
-    def score(self, documents: list[np.ndarray], width: int = 256, window: int = 32) -> np.ndarray:
+    def score(self, documents: list[np.ndarray], width: int = 1024, window: int = 32) -> np.ndarray:
         """Natural log-likelihood of each whole document."""
-        inputs, words, owner = lanes(documents, self.n, min(width, max(1, len(documents))))
-        h, out = np.zeros((inputs.shape[1], HIDDEN), np.float32), np.zeros(len(documents))
-        for at in range(0, len(inputs), window):
-            k = np.count_nonzero(words[at] >= 0)
-            y = words[at:at + window, :k]
-            states, _ = self.forward(inputs[at:at + window, :k], h[:k])
+        own, out = lanes(documents, self.n, min(width, max(1, len(documents)))), np.zeros(len(documents))
+        h, waiting, n = np.zeros((len(own.size), HIDDEN), np.float32), [], 0
+        for at in range(0, own.steps, window):
+            x, y, owner = own.window(at, window)
+            states, _ = self.forward(x, h[:x.shape[1]])
             h, real = states[-1], y >= 0
-            found, _ = self.log_likelihood(states[real], y[real])
-            out += np.bincount(owner[at:at + window, :k][real], found, len(documents))
+            waiting.append((states[real], y[real], owner[real]))
+            n += len(waiting[-1][1])
+            # Many words at once, for a class costs time in each call.
+            if n >= TOGETHER or at + window >= own.steps:
+                states, y, owner = map(np.concatenate, zip(*waiting, strict=True))
+                found, _ = self.log_likelihood(states, y)
+                out += np.bincount(owner, found, len(documents))
+                waiting, n = [], 0
         return out
 
 
-def lanes(documents: list[np.ndarray], n: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Documents one after another in ``width`` lanes of about equal length: inputs, words (-1: none) and documents, steps by lanes.
+class Lanes(NamedTuple):
+    """Documents one after another in lanes: each lane's words follow one another, from ``start`` on; longer lanes come first."""
 
-    Longer lanes come first, so those that still have words are the first ones at every step.
-    """
+    inputs: np.ndarray
+    words: np.ndarray
+    owner: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+
+    @property
+    def steps(self) -> int:
+        return int(self.size.max(initial=0))
+
+    def window(self, at: int, steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Inputs, words (-1: none) and documents of some steps, by the lanes that still have words."""
+        k = np.count_nonzero(self.size > at)
+        place = np.arange(at, min(at + steps, self.steps))[:, None]
+        there = place < self.size[:k]
+        place = np.where(there, self.start[:k] + place, self.start[:k])
+        return self.inputs[place], np.where(there, self.words[place], -1), self.owner[place]
+
+
+def lanes(documents: list[np.ndarray], n: int, width: int) -> Lanes:
+    """``width`` lanes of about equal length; memory grows with the words, not with the longest document."""
     held: list[list[int]] = [[] for _ in range(width)]
-    size = np.zeros(width, int)
+    size = [(0, lane) for lane in range(width)]
     for k in sorted(range(len(documents)), key=lambda k: -len(documents[k])):
-        lane = int(size.argmin())
+        words, lane = size[0]
         held[lane].append(k)
-        size[lane] += len(documents[k])
-    shape = int(size.max(initial=0)), width
-    inputs, words, owner = np.full(shape, n + 1, np.int32), np.full(shape, -1, np.int32), np.zeros(shape, np.int32)
-    for lane, own in enumerate(held[k] for k in np.argsort(-size, kind="stable")):
-        at = 0
-        for k in own:
-            end = at + len(documents[k])
-            words[at:end, lane], owner[at:end, lane] = documents[k], k
-            inputs[at + 1:end, lane] = documents[k][:-1]
-            at = end
-    return inputs, words, owner
+        heapreplace(size, (words + len(documents[k]), lane))
+    sizes = np.zeros(width, int)
+    for words, lane in size:
+        sizes[lane] = words
+    order = np.argsort(-sizes, kind="stable")
+    own = [k for lane in order for k in held[lane]]
+    lengths = np.array([len(documents[k]) for k in own], int)
+    words = np.concatenate([documents[k] for k in own]) if own else np.empty(0, np.int32)
+    inputs = np.r_[np.int32(n + 1), words[:-1]].astype(np.int32)[:len(words)]
+    # Each document starts with a new state.
+    inputs[(np.cumsum(lengths) - lengths)[lengths > 0]] = n + 1
+    sizes = sizes[order]
+    return Lanes(inputs, words, np.repeat(np.array(own, np.int32), lengths), np.cumsum(sizes) - sizes, sizes)
 
 
 class Corpus(NamedTuple):
-    """What is known of the training documents; ``frequent`` maps words to their place and count."""
+    """What is known of the training documents; ``frequent`` maps words to their place in ``counts``."""
 
     counts_path: str
     tokens: int
     distinct: int
-    frequent: dict[bytes, tuple[int, int]]
+    frequent: dict[bytes, int]
+    counts: np.ndarray
     head: np.ndarray
 
 
@@ -227,8 +269,21 @@ def count_words(texts: DataFrame, path: str) -> Corpus:
     total = counts.agg(F.sum("n"), F.count("n")).first()
     most = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
     head = [r.n for r in most[:HEAD_WORDS]]
-    return Corpus(path, total[0] or 0, total[1], {bytes(r.word): (k, r.n) for k, r in enumerate(most)},
-                  np.array([*head, (total[0] or 0) - sum(head)], float))
+    return Corpus(path, total[0] or 0, total[1], {bytes(r.word): k for k, r in enumerate(most)},
+                  np.array([r.n for r in most], float), np.array([*head, (total[0] or 0) - sum(head)], float))
+
+
+def in_parts(documents: Iterable, length: Callable = len) -> Iterator[list]:
+    """Documents in lists of about ``PART_WORDS`` words."""
+    part, n = [], 0
+    for d in documents:
+        part.append(d)
+        n += length(d)
+        if n >= PART_WORDS:
+            yield part
+            part, n = [], 0
+    if part:
+        yield part
 
 
 def mean_weights(tasks: pa.Table) -> pa.Table:
@@ -242,18 +297,18 @@ def mean_weights(tasks: pa.Table) -> pa.Table:
 def learn_network(texts: DataFrame, corpus: Corpus) -> np.ndarray:
     """Weights learned from ``texts``: every task trains on its own rows, and the averages go into the next round."""
     spark = texts.sparkSession
-    known = spark.sparkContext.broadcast({w: k for w, (k, _) in corpus.frequent.items() if k < HEAD_WORDS})
-    weights = Network(corpus.head).weights
+    known = spark.sparkContext.broadcast({w: k for w, k in corpus.frequent.items() if k < HEAD_WORDS})
+    head = corpus.head
+    weights = Network(head).weights
     for number in range(ROUNDS):
         start = spark.sparkContext.broadcast(weights)
 
         def train(batches, start=start):
-            network, words = Network(corpus.head, start.value), 0
-            for batch in batches:
-                documents = [np.array([known.value.get(w, network.n) for w in split_words(t.as_py())], np.int32) for t in batch["text"]]
-                if documents:
-                    network.train([d[at:at + PIECE] for d in documents for at in range(0, len(d), PIECE)])
-                    words += sum(map(len, documents))
+            network, words = Network(head, start.value), 0
+            documents = (np.array([known.value.get(w, network.n) for w in split_words(t.as_py())], np.int32) for batch in batches for t in batch["text"])
+            for part in in_parts(d[at:at + PIECE] for d in documents for at in range(0, len(d), PIECE)):
+                network.train(part)
+                words += sum(map(len, part))
             if words:
                 for part, at in enumerate(range(0, len(network.weights), PART)):
                     own = network.weights[at:at + PART].tobytes()
@@ -277,29 +332,31 @@ def score_documents(docs: DataFrame, corpus: Corpus, weights: np.ndarray, path:
     """
     spark = docs.sparkSession
     frequent, start = spark.sparkContext.broadcast(corpus.frequent), spark.sparkContext.broadcast(weights)
+    head, counts = corpus.head, corpus.counts
     schema = "row long, doc_id long, n_tokens long, n_others long, n_known long, counted double, likelihood double, rare array<binary>"
     types = [pa.int64()] * 5 + [pa.float64()] * 2 + [pa.list_(pa.binary())]
 
     def score(batches):
-        network, row = Network(corpus.head, start.value), TaskContext.get().partitionId() << 33
-        place = {w: k if k < network.n else network.n for w, (k, _) in frequent.value.items()}
-        logs = {w: log10(n + 0.5) for w, (_, n) in frequent.value.items()}
-        for batch in batches:
-            documents, rows = [], []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                words = split_words(text.as_py())
-                ids = [place.get(w, -1) for w in words]
-                rare = [w for w, i in zip(words, ids, strict=True) if i < 0] if -1 in ids else []
-                ids = np.array(ids, np.int32)
-                ids[ids < 0] = network.n
+        network, row = Network(head, start.value), TaskContext.get().partitionId() << 33
+        # The last number is that of words which aren't frequent; their counts are joined later.
+        place, logs = frequent.value, np.r_[np.log10(counts + 0.5), 0.0]
+
+        def documents():
+            for batch in batches:
+                for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                    words = split_words(text.as_py())
+                    ids = np.array([place.get(w, -1) for w in words], np.int32)
+                    yield doc_id.as_py(), ids, [words[k] for k in np.flatnonzero(ids < 0)]
+
+        for part in in_parts(documents(), lambda d: len(d[1])):
+            rows, inputs = [], []
+            for doc_id, ids, rare in part:
                 # The network gives the class of all words beyond the head; their counts there are added below.
-                counted = np.array([logs.get(w, 0.0) for w in words])
-                others = ids == network.n
-                rows.append([row, doc_id.as_py(), len(words), int(others.sum()), len(words) - len(rare), float(counted.sum()),
-                             float(counted[others].sum()), rare])
-                documents.append(ids)
+                counted, others = logs[ids], (ids < 0) | (ids >= network.n)
+                rows.append([row, doc_id, len(ids), int(others.sum()), len(ids) - len(rare), float(counted.sum()), float(counted[others].sum()), rare])
+                inputs.append(np.where(others, network.n, ids).astype(np.int32))
                 row += 1
-            for r, found in zip(rows, network.score(documents) / np.log(10), strict=True):
+            for r, found in zip(rows, network.score(inputs) / np.log(10), strict=True):
                 r[6] += float(found)
             for at in range(0, len(rows), 2000):
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[at:at + 2000], strict=True), types, strict=True)],

@@ -111,7 +111,7 @@ def test_gradient_matches_differences():
     net = network()
     net.weights = net.weights.astype(np.float64)
     net.p = net.views(net.weights)
-    x, y, _ = language_model.lanes([np.array([1, 6, 3, 0], np.int32), np.array([2, 2], np.int32)], net.n, 1)
+    x, y, _ = language_model.lanes([np.array([1, 6, 3, 0], np.int32), np.array([2, 2], np.int32)], net.n, 1).window(0, 6)
 
     def total(gradient=None):
         states, tape = net.forward(x, np.zeros((1, language_model.HIDDEN)))
@@ -141,6 +141,27 @@ def test_training_learns_what_follows_and_keeps_state_over_windows():
     assert np.allclose(net.score(documents[:3], window=7), net.score(documents[:3], width=1, window=50), rtol=1e-4)
 
 
+def test_a_very_long_document_takes_no_room_in_other_lanes():
+    rng = np.random.default_rng(7)
+    documents = [rng.integers(0, 7, n).astype(np.int32) for n in (50_000, *range(1, 300))]
+    own = language_model.lanes(documents, 6, 100)
+    assert len(own.words) == sum(map(len, documents)) and own.steps == 50_000
+    last = own.window(49_990, 32)
+    assert [a.shape for a in last] == [(10, 1)] * 3 and (last[1][:, 0] == documents[0][-10:]).all()
+    net = network()
+    assert np.allclose(net.score(documents[1:40]), [net.score([d])[0] for d in documents[1:40]], rtol=1e-4)
+
+
+def test_scores_don_t_depend_on_the_parts_that_are_scored_together(spark, monkeypatch):
+    docs = documents(spark, odd_texts()).select("doc_id", F.col("text").cast("binary").alias("text")).coalesce(1)
+    corpus = language_model.count_words(docs, work_path(spark, "counts"))
+    weights = language_model.Network(corpus.head).weights
+    scores = lambda: np.array([tuple(r) for r in language_model.score_documents(docs, corpus, weights, work_path(spark, "scores")).orderBy("doc_id").collect()])
+    whole = scores()
+    monkeypatch.setattr(language_model, "PART_WORDS", 40)
+    assert np.allclose(scores(), whole, rtol=1e-4)
+
+
 def test_counts_and_base_scores_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 30)
     monkeypatch.setattr(language_model, "HEAD_WORDS", 10)
