@@ -29,7 +29,8 @@ INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum",
 
 # Labelled documents that the weights of voters and classifier are fitted to, at most; terms are counted in all.
 TRAINING_ROWS = 20_000
-MOST_VOTERS = 64
+# Terms that may vote, at most; a language needs about ten.
+MOST_VOTERS = 512
 # Beginnings of words that may be terms, besides whole words.
 BEGINNINGS = (4, 5, 6)
 # A term's likelihood ratio against chance, and how many times likelier toxic documents must hold it.
@@ -190,7 +191,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     known = labels.select(F.col("doc_id").alias("labelled"), "toxic").where("labelled is not null and toxic in (0, 1)")
     known = known.groupBy("labelled").agg(F.max("toxic").cast("int").alias("toxic"))
     texts, is_labelled = docs.select("doc_id", "text"), F.col("doc_id") == F.col("labelled")
-    terms = find_terms(texts.join(known, is_labelled))
+    # Labels grow with the documents, so both are always sorted, never sent to every task.
+    terms = find_terms(texts.hint("merge").join(known, is_labelled))
     sample = texts.join(F.broadcast(known.orderBy(F.xxhash64("labelled"), "labelled").limit(rows)), is_labelled)
 
     def vote(batches):
