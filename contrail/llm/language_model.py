@@ -267,7 +267,14 @@ def count_words(texts: DataFrame, path: str) -> Corpus:
     texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
     counts = spark.read.parquet(path)
     total = counts.agg(F.sum("n"), F.count("n")).first()
-    most = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    # Only words above a count come to the driver: the least one that no more than FREQUENT_WORDS reach, to a hundredth.
+    step, least, n = F.floor(100 * F.log("n")), 0, 0
+    for r in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        n += r["count"]
+        if n > FREQUENT_WORDS:
+            least = r.step + 1
+            break
+    most = sorted(counts.where(step >= least).collect(), key=lambda r: (-r.n, r.word))
     head = [r.n for r in most[:HEAD_WORDS]]
     return Corpus(path, total[0] or 0, total[1], {bytes(r.word): k for k, r in enumerate(most)},
                   np.array([r.n for r in most], float), np.array([*head, (total[0] or 0) - sum(head)], float))

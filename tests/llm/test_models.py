@@ -76,6 +76,18 @@ def test_toxic_texts_of_a_language_with_few_labels_are_found(spark):
     assert [got[i] for i in range(440, 480)] == [bool(toxic) for _, toxic in rare[40:]]
 
 
+def test_toxic_texts_of_many_languages_are_found(spark):
+    rng = random.Random(8)
+    # Ninety made-up languages, each with an insult of its own.
+    insults = ["".join(rng.choice("bcdfghklmnprstvz") + rng.choice("aeiou") for _ in range(4)) for _ in range(90)]
+    texts = [f"{words(rng, 10)} {insult if i % 3 == 0 else ''} {words(rng, 5)}" for insult in insults for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(len(texts)) if i % 60 < 48], "doc_id long, toxic int")
+    docs = documents(spark, texts)
+    got = {r.doc_id: r.score >= 0.5 for r in toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).collect()}
+    asked = [i for i in range(len(texts)) if i % 60 >= 48]
+    assert sum(got[i] == (i % 3 == 0) for i in asked) >= 0.98 * len(asked)
+
+
 def test_toxicity_without_labels_uses_the_general_list(spark):
     docs = documents(spark, ["you stupid idiot, you are trash", "a kind text", None, ""])
     model = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
