@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,21 @@ SLASHED = rf"([A-Za-z0-9+/=_-]{{{WINDOW},}})"
 # of WINDOW characters counts as random. The first class that fits a candidate holds.
 CLASSES = ((r"^[0-9]+$", 9.0), (r"^[0-9A-Fa-f]+$", 3.0), (r"^[a-z0-9]+$|^[A-Z0-9]+$", 3.6), (r"", 3.8))
 
-# Strings that look random and are none: letters only, UUIDs, numbers in groups, sample values, and paths and
-# URLs: strings with slashes that have a plain word between two of them, or no capital or no small letter.
+# Spans that are gathered together.
+BLOCK = 256
+
+# Strings that look random and are none: letters only, UUIDs, numbers in groups, sample values, words with a few digits
+# joined by - or _ (also after a name and =), such as class names, slugs and user agents, and paths and URLs: strings with slashes that have a plain word between two of them, or no capital or no small letter.
 ALLOWED = (r"^[A-Za-z+/=_-]*$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^[0-9+/=_-]*$",
-           r"(?i)example|sample|placeholder|your[_-]",
+           r"(?i)example|sample|placeholder|your[_-]", r"^([A-Za-z_-]+=)?[A-Za-z]*[0-9]{0,4}([_-]+[A-Za-z]*[0-9]{0,4})+$",
            r"/[A-Za-z][a-z]{3,}(/|$)|^[A-Za-z][a-z]{3,}/", r"^(?=[^/]*/)([^A-Z]*|[^a-z]*)$")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def located(text: Column, pattern: str) -> Column:
     """All leftmost non-overlapping matches: ``start, stop, value`` of group 1.
 
@@ -42,7 +51,7 @@ def located(text: Column, pattern: str) -> Column:
     step = rf"\G((?s:.*?))({pattern})"
     parts = F.arrays_zip(*[F.regexp_extract_all(text, F.lit(step), F.lit(k)).alias(n)
                            for k, n in ((1, "gap"), (2, "found"), (3, "value"))])
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int,value:string>>").alias("spans"))
+    spans = "array<struct<start:int,stop:int,value:string>>"
 
     def add(state, part):
         start = state["at"] + F.length(part["gap"])
@@ -50,7 +59,16 @@ def located(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), stop.alias("stop"), part["value"].alias("value"))
         return F.struct(stop.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, none, add, lambda s: s["spans"])).otherwise(none["spans"])
+    def in_blocks(parts):
+        # A step copies the spans before it, so they are gathered in blocks, and only the list of blocks grows with the text.
+        def add_block(state, at):
+            block = F.aggregate(F.slice(parts, at, BLOCK), F.struct(state["at"].alias("at"), F.array().cast(spans).alias("spans")), add)
+            return bound(block, lambda b: F.struct(b["at"].alias("at"), F.concat(state["blocks"], F.array(b["spans"])).alias("blocks")))
+
+        none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans}>").alias("blocks"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK)), none, add_block, lambda s: F.flatten(s["blocks"]))
+
+    return F.when(text.rlike(pattern), bound(parts, in_blocks)).otherwise(F.array().cast(spans))
 
 
 def top_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -84,13 +102,13 @@ def top_entropy(value: Column, window: int = WINDOW) -> Column:
 
 def looks_random(value: Column) -> Column:
     """Whether a candidate's entropy reaches its character class's bound and no allow-list entry fits."""
-    bound = F.lit(CLASSES[-1][1])
+    least_bits = F.lit(CLASSES[-1][1])
     for pattern, least in reversed(CLASSES[:-1]):
-        bound = F.when(value.rlike(pattern), F.lit(least)).otherwise(bound)
+        least_bits = F.when(value.rlike(pattern), F.lit(least)).otherwise(least_bits)
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
-    return F.when(allowed, F.lit(False)).otherwise(top_entropy(value) >= bound)
+    return F.when(allowed, F.lit(False)).otherwise(top_entropy(value) >= least_bits)
 
 
 def secret_spans(text: Column) -> Column:
@@ -117,8 +135,8 @@ def secret_spans(text: Column) -> Column:
     random = kind(3, F.filter(located(text, CANDIDATE), lambda s: looks_random(s["value"])))
 
     def add(spans, more):
-        return F.get(F.transform(F.array(spans), lambda old: F.concat(old, F.filter(
-            more, lambda new: ~F.exists(old, lambda s: (s["start"] < new["stop"]) & (new["start"] < s["stop"]))))), F.lit(0))
+        return bound(spans, lambda old: F.concat(old, F.filter(
+            more, lambda new: ~F.exists(old, lambda s: (s["start"] < new["stop"]) & (new["start"] < s["stop"])))))
 
     return F.sort_array(add(add(known, slashed), random))
 
