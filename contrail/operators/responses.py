@@ -119,18 +119,19 @@ def typed_positions(records: DataFrame) -> DataFrame:
     return records.select(*extra, *cols)
 
 
-def ingest_counts(requests: DataFrame, raw: DataFrame, kept: DataFrame) -> DataFrame:
+def ingest_counts(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Record counts per request, per batch and overall, before and after dedupe.
 
     ``requests`` holds one row per request with ``ok``; every request appears,
-    with zero counts when it yielded nothing.
+    with zero counts when it yielded nothing. The dedupe only marks the first
+    ``records`` of a key, so both counts come from one reading of the bodies.
     """
-    raw_n = raw.groupBy("request_id").agg(F.count(F.lit(1)).alias("raw_records"))
-    kept_n = kept.groupBy("request_id").agg(F.count(F.lit(1)).alias("kept_records"))
+    first = F.row_number().over(Window.partitionBy("fr24_id", "timestamp").orderBy(*POSITION_ORDER)) == 1
+    counts = records.select(*POSITION_ORDER, "fr24_id", "timestamp").withColumn("_first", first).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("raw_records"), F.count_if("_first").alias("kept_records"))
     per_req = (
         requests.select("request_id", "run_id", "batch_no", "tick", "ok")
-        .join(raw_n, "request_id", "left")
-        .join(kept_n, "request_id", "left")
+        .join(counts, "request_id", "left")
         .select(
             "run_id", "batch_no", "tick",
             F.coalesce("raw_records", F.lit(0)).alias("raw_records"),

@@ -70,15 +70,15 @@ def backfill_codes(df: DataFrame, types: DataFrame, code_col: str = "AIRCRAFT_TY
     return out.withColumn(code_col, new).drop("_dk", "_code")
 
 
-def route_month_types(summary: DataFrame, types: DataFrame, only_blank: bool = False, order=sg.INPUT_ORDER) -> DataFrame:
-    """The first summary row of each route and month, with the code recovered from its description; stored.
+def route_month_types(summary: DataFrame, types: DataFrame | None, only_blank: bool = False, order=sg.INPUT_ORDER) -> DataFrame:
+    """The first summary row of each route and month; stored. With ``types``, its code is recovered from its description.
 
     There are far fewer of these rows than flights. As they are stored, Spark
     knows their size, and flights move only if they are too many to broadcast.
     """
     first = first_per_route_month(summary, order).select("ORIGIN", "DEST", "_y", "_m", "AIRCRAFT_TYPE", "DESCRIPTION")
     path = work_path(summary.sparkSession, "route-month-types")
-    backfill_codes(first, types, only_blank=only_blank).write.parquet(path)
+    (first if types is None else backfill_codes(first, types, only_blank=only_blank)).write.parquet(path)
     return summary.sparkSession.read.parquet(path)
 
 
@@ -125,7 +125,7 @@ def described_hub_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_month_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aircraft type and description of the first hub summary row for each flight's route and month."""
     legs = fl.with_flight_date(fl.load_legs(spark, tables_dir))
-    joined = join_route_month(legs, first_per_route_month(described_hub_segments(spark, tables_dir)), ["AIRCRAFT_TYPE", "DESCRIPTION"])
+    joined = join_route_month(legs, route_month_types(described_hub_segments(spark, tables_dir), None), ["AIRCRAFT_TYPE", "DESCRIPTION"])
     return joined.select("leg_id", "AIRCRAFT_TYPE", "DESCRIPTION")
 
 

@@ -73,8 +73,8 @@ def track_to_leg_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     the same day wins, then the smallest ``leg_id``. Unmatched tracks are
     kept with null leg columns. Repeated deliveries of a leg count once.
     """
-    t = tracks(spark, tables_dir).where(F.col("carrier") != "")
-    candidates = t.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("date_gap")).withColumn(
+    t = tracks(spark, tables_dir)
+    candidates = t.where(F.col("carrier") != "").select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("date_gap")).withColumn(
         "_day", F.date_sub("track_day", F.col("date_gap"))
     )
     legs = fl.with_flight_date(fl.dedupe_legs(fl.load_legs(spark, tables_dir))).select(

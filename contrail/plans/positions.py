@@ -248,9 +248,7 @@ def position_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per request, per batch and overall, before and after dedupe, with failures."""
     responses = load_responses(spark, tables_dir)
-    raw = unnested(responses)
-    kept = dedupe_positions(raw)
-    return count_records(resolve_requests(responses), raw, kept)
+    return count_records(resolve_requests(responses), unnested(responses))
 
 
 def position_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -266,7 +264,7 @@ def position_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str) -> N
     try:
         rest = [f for f in RECORD_FIELDS if f not in POSITION_COLUMNS]
         write_json_lines(typed_positions(kept).select(*POSITION_COLUMNS, *rest), f"{out_dir}/positions")
-        write_table(count_records(requests, raw, kept), f"{out_dir}/counts")
+        write_table(count_records(requests, raw), f"{out_dir}/counts")
         routes = responses.select("request_id", "routes").dropDuplicates(["request_id"])
         failed = requests.where(~F.col("ok")).join(routes, "request_id").select(
             "request_id", "run_id", "batch_no", "tick", "routes", "statuses",
