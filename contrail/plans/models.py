@@ -214,8 +214,8 @@ def arrival_time_model(spark: SparkSession, tables_dir: str, max_iter: int = 30)
     the training tracks; both the prediction and ``eta`` are then
     scored against the observed arrival.
     """
-    ex = arrival_examples(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    ex = ex.join(destination_points(ex), "dest_iata", "left")
+    examples = arrival_examples(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    ex = examples.join(destination_points(examples), "dest_iata", "left")
     dist = _haversine_km(F.col("lat"), F.col("lon"), F.col("_dest_lat"), F.col("_dest_lon"))
     ex = ex.withColumn("dist_km", dist).withColumn(
         "to_go_min", F.when(F.col("gspeed") > 50, F.col("dist_km") / (F.col("gspeed") * 1.852) * 60)
@@ -236,7 +236,7 @@ def arrival_time_model(spark: SparkSession, tables_dir: str, max_iter: int = 30)
         ((F.unix_seconds(predicted) - F.unix_seconds("observed_arrival")) / 60.0).alias("model_error_min"),
         ((F.unix_seconds("eta") - F.unix_seconds("observed_arrival")) / 60.0).alias("eta_error_min"),
     )
-    ex.unpersist()
+    examples.unpersist()
     return out
 
 
