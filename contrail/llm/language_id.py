@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from contrail.sources.tables import read_table
 
 DIMENSIONS = 512
-# Letters are told apart by their code point's last 12 bits; 0 stands for all that isn't a letter.
+# Vectors that letters are dealt to by a hash of their code point; place 0 stands for all that isn't a letter.
 LETTERS = 1 << 12
 CHUNK = 1 << 20
 UNKNOWN = "und"
@@ -32,14 +32,16 @@ def _vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 @lru_cache
-def _is_letter() -> np.ndarray:
-    return np.array([chr(c).isalpha() for c in range(0x110000)])
+def _places() -> np.ndarray:
+    """Of every code point, the place of its vector, by multiplicative hashing, which spreads the letters of one alphabet evenly."""
+    letters = np.array([chr(c).isalpha() for c in range(0x110000)])
+    return np.where(letters, (np.arange(0x110000) * 2654435761 % 2**32) * LETTERS // 2**32 + 1, 0)
 
 
 def triples(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct letter triples of a text and how often each occurs; a triple may start or end at a word's edge."""
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
-    codes = np.where(_is_letter()[points], points % LETTERS + 1, 0).astype(np.int64)
+    codes = _places()[points]
     if not codes.any():
         return np.empty(0, np.int64), np.empty(0, np.int64)
     keys = (codes[:-2] << 26) | (codes[1:-1] << 13) | codes[2:]

@@ -44,6 +44,21 @@ def test_a_long_text_is_summed_in_chunks(monkeypatch):
     assert np.allclose(language_id.profile(text), whole)
 
 
+def test_profile_matches_brute_force():
+    letters, size = language_id._vectors()[0].astype(int), language_id.DIMENSIONS
+    for text in ("Ab c", "x", "Straße, 東京 и Köln 42 ab ab", " \n"):
+        points = [language_id._places()[ord(c)] for c in f" {text.lower()} "]
+        total = [sum(letters[a][d] * letters[b][d - 1] * letters[c][d - 2] for a, b, c in zip(points, points[1:], points[2:]) if b) for d in range(size)]
+        got = language_id.profile(text)
+        assert (np.zeros(size) if got is None else got).tolist() == total
+
+
+def test_letters_of_common_alphabets_have_vectors_of_their_own():
+    letters = [c for block in ((0x61, 0x7B), (0xDF, 0x100), (0x3B1, 0x3CA), (0x430, 0x450), (0x3041, 0x3097)) for c in range(*block) if chr(c).isalpha()]
+    assert len({int(language_id._places()[c]) for c in letters}) > 0.95 * len(letters)
+    assert len({int(language_id._places()[c]) for c in range(0x61, 0x7B)} | {int(language_id._places()[c]) for c in range(0x3041, 0x3097)}) > 105
+
+
 def test_toxic_terms_are_learned_from_labels_and_found_in_other_texts(spark):
     rng = random.Random(2)
     # Made-up insults that begin alike, in every third document.

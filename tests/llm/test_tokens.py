@@ -31,6 +31,14 @@ def test_encoders_match_the_library_on_whole_texts(make, name):
         assert memoryview(encoder.encode(text)).cast("I").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_remembered_pieces_take_bounded_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_BYTES", 10_000)
+    pieces = tokens.Pieces(lambda piece: [len(piece)])
+    for piece in ["漢" * 5_000, *(f"w{i}" for i in range(200))]:
+        assert memoryview(pieces[piece]).cast("I").tolist() == [len(piece)]
+    assert "漢" * 5_000 not in pieces and len(pieces) == 10_000 // tokens.PIECE_BYTES
+
+
 def test_ids_and_decoded_texts_match_the_library(spark):
     path = tokens.tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
