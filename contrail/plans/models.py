@@ -158,20 +158,19 @@ def arrival_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots of tracks seen to end inside their collection run, with the observed arrival.
 
     A track ends when the flight stops being reported: it landed between
-    its last snapshot time and the next, so the midpoint is the observed
-    arrival. Tracks still reported at the run's last snapshot are left out.
+    its last snapshot time and the run's next one that shows any flight, so
+    the midpoint is the observed arrival. Tracks still reported at the run's
+    last snapshot are left out.
     """
     pos = ps.position_ingest(spark, tables_dir).where(F.col("fr24_id").isNotNull() & F.col("timestamp").isNotNull())
-    runs = pos.groupBy("run_id").agg(F.max("tick").alias("_last_tick"), F.min("tick").alias("_first_tick"),
-                                     F.count_distinct("tick").alias("_n_ticks"))
-    runs = runs.withColumn("_step", F.when(F.col("_n_ticks") > 1, (F.col("_last_tick") - F.col("_first_tick"))
-                                           / (F.col("_n_ticks") - 1)).otherwise(F.lit(1800.0)))
+    ticks = pos.select("run_id", F.col("tick").alias("_track_last_tick")).distinct()
+    ticks = ticks.withColumn("_next_tick", F.lead("_track_last_tick").over(Window.partitionBy("run_id").orderBy("_track_last_tick")))
     per_track = pos.groupBy("run_id", "fr24_id").agg(F.max("tick").alias("_track_last_tick"))
-    ended = per_track.join(runs, "run_id").where(F.col("_track_last_tick") < F.col("_last_tick"))
+    ended = per_track.join(ticks.where(F.col("_next_tick").isNotNull()), ["run_id", "_track_last_tick"])
     firsts = pos.groupBy("run_id", "fr24_id").agg(F.min("timestamp").alias("track_first_seen"))
-    ex = pos.join(ended.select("run_id", "fr24_id", "_track_last_tick", "_step"), ["run_id", "fr24_id"]).join(
+    ex = pos.join(ended.select("run_id", "fr24_id", "_track_last_tick", "_next_tick"), ["run_id", "fr24_id"]).join(
         firsts, ["run_id", "fr24_id"])
-    arrival = F.timestamp_seconds(F.col("_track_last_tick") + F.col("_step") / 2)
+    arrival = F.timestamp_seconds((F.col("_track_last_tick") + F.col("_next_tick")) / 2)
     secs_left = F.unix_seconds(arrival) - F.unix_seconds("timestamp")
     return ex.select(
         "run_id", "fr24_id", "timestamp", "eta", "orig_iata", "dest_iata", "track_first_seen",

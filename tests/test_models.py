@@ -1,5 +1,6 @@
 """Models: held-out accuracy on tables with a planted signal (rows invented for the tests)."""
 
+import datetime as dt
 import os
 import random
 
@@ -52,6 +53,20 @@ def test_cancellation_model_scores_every_stored_flight(spark, data_root):
     assert scored.where(F.col("cancel_prob").isNull()).count() == 0
 
 
+def test_arrival_lies_between_the_last_snapshot_and_the_next(spark, tmp_path):
+    start = 1704067200
+    rows = []
+    for k, (minute, flights) in enumerate([(0, ["f1", "f2"]), (30, ["f1", "f2"]), (120, ["f2"]), (130, ["f2", "f3"])]):
+        seen = f"2024-01-01T{minute // 60:02d}:{minute % 60:02d}:00Z"
+        records = ",".join(f'{{"fr24_id":"{f}","timestamp":"{seen}","lat":30.0,"lon":-90.0}}' for f in flights)
+        rows.append((k, k, 0, 1, start + minute * 60, "A-B", 1, 200, dt.datetime(2024, 1, 2), f'{{"data":[{records}]}}'))
+    schema = ("response_id long, request_id long, run_id long, batch_no int, tick long, routes string, attempt int, "
+              "status int, received_at timestamp_ntz, body string")
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "pos_responses.parquet"))
+    got = models.arrival_examples(spark, str(tmp_path)).select("fr24_id", "minutes_left").collect()
+    assert sorted(map(tuple, got)) == [("f1", 45.0), ("f1", 75.0)]
+
+
 def test_arrival_model_reports_errors_on_held_out_tracks(spark, data_root):
     scored = models.arrival_time_model(spark, os.path.join(data_root, "sf0.01"), max_iter=10)
     errs = models.arrival_model_errors(scored)
