@@ -20,9 +20,10 @@ PIECES = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}
 # What texts don't hold whose words are separated by single blanks or line feeds.
 UNUSUAL = ("  ", " \n", "\n ", "\n\n", *_SPACE.replace(" ", "").replace("\n", ""))
 
-# Memory for pieces whose ids a worker remembers, and what each takes besides its characters and ids.
-KNOWN_BYTES = 150_000_000
-PIECE_BYTES = 150
+# Pieces whose ids a worker remembers, at about 150 bytes each, and the most bytes of ids in one. Longer
+# pieces, such as sentences in scripts without blanks, seldom repeat.
+KNOWN_PIECES = 1_000_000
+KNOWN_IDS = 64
 _ENCODERS: dict[tuple, Encoder] = {}
 
 
@@ -32,20 +33,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Pieces(dict):
-    """Ids of pieces, made when first asked for; they are kept while they fit into ``KNOWN_BYTES``.
+    """Ids of pieces, made when first asked for; up to ``KNOWN_PIECES`` short ones are kept.
 
     With ``before``, keys lack this blank, unless they start with a line feed.
     """
 
     def __init__(self, encode: Callable[[str], list[int]], before: str = ""):
         super().__init__()
-        self._encode, self._before, self._free = encode, before, KNOWN_BYTES
+        self._encode, self._before = encode, before
 
     def __missing__(self, piece: str) -> bytes:
         ids = array("I", self._encode(piece if piece[:1] == "\n" else self._before + piece)).tobytes()
-        size = PIECE_BYTES + (0 if piece.isascii() and len(piece) < 20 else 4 * len(piece) + len(ids))
-        if size <= self._free:
-            self._free -= size
+        if len(ids) <= KNOWN_IDS and len(self) < KNOWN_PIECES:
             self[piece] = ids
         return ids
 

@@ -32,11 +32,11 @@ def test_encoders_match_the_library_on_whole_texts(make, name):
 
 
 def test_remembered_pieces_take_bounded_memory(monkeypatch):
-    monkeypatch.setattr(tokens, "KNOWN_BYTES", 10_000)
-    pieces = tokens.Pieces(lambda piece: [len(piece)])
+    monkeypatch.setattr(tokens, "KNOWN_PIECES", 50)
+    pieces = tokens.Pieces(lambda piece: [ord(c) for c in piece])
     for piece in ["漢" * 5_000, *(f"w{i}" for i in range(200))]:
-        assert memoryview(pieces[piece]).cast("I").tolist() == [len(piece)]
-    assert "漢" * 5_000 not in pieces and len(pieces) == 10_000 // tokens.PIECE_BYTES
+        assert memoryview(pieces[piece]).cast("I").tolist() == [ord(c) for c in piece]
+    assert "漢" * 5_000 not in pieces and len(pieces) == 50
 
 
 def test_ids_and_decoded_texts_match_the_library(spark):
