@@ -94,9 +94,13 @@ def with_scheduled_departure(df: DataFrame) -> DataFrame:
 def dedupe_legs(legs: DataFrame) -> DataFrame:
     """Drop repeated deliveries: rows equal in all 13 source columns (nulls equal).
 
-    The copy first in ``(src_file, line_no)`` order is kept, whole.
+    The copy first in ``(src_file, line_no)`` order is kept, whole. Rows are
+    dealt by their texts before they are sorted: a task then sorts one shuffle
+    partition, not a whole split of a compressed file, which takes many times
+    the split's size in memory.
     """
-    return keep_first(legs, list(FLIGHT_COLUMNS), ["src_file", "line_no", "leg_id"])
+    texts = [c for c in FLIGHT_COLUMNS if c not in ("CANCELLED", "DIVERTED")]
+    return keep_first(legs.repartition(*texts), list(FLIGHT_COLUMNS), ["src_file", "line_no", "leg_id"])
 
 
 def distinct_records(legs: DataFrame) -> DataFrame:

@@ -47,3 +47,9 @@ def test_untouched_months_keep_their_files_and_a_stopped_load_changes_nothing(sp
     assert {r.src_file for r in flight_store.loaded_files(spark, store).collect()} == {"a", "b"}
     plan = flight_store.read_flights(spark, store).where("flight_month = '2023-02-01'")._jdf.queryExecution().executedPlan().toString()
     assert "flight_month" in plan.partition("PartitionFilters: ")[2].partition("]")[0]
+
+
+def test_flights_are_dealt_before_they_are_sorted(spark, data_root):
+    plan = dedupe_legs(load_legs(spark, os.path.join(data_root, "odd")))._jdf.queryExecution().executedPlan().toString()
+    before, _, scan = plan.partition("Exchange")
+    assert "Sort" in before and not any(step in scan for step in ("Exchange", "Sort", "WindowGroupLimit"))
