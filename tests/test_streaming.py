@@ -162,3 +162,16 @@ def test_merging_batches_keeps_rows_and_readers(spark, tmp_path):
     spark.createDataFrame([("bad", 0, 0)], f"k string, n int, {BATCH} int").write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/_merged/000000099-x")
     assert read() == after
+
+
+def test_files_that_wait_form_one_batch(spark, data_root, tmp_path):
+    from contrail.plans import streams
+
+    for name in ("metar_obs", "flight_legs"):
+        table = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet"))
+        table.repartition(5).write.parquet(str(tmp_path / f"{name}.parquet"))
+    buckets = streams.weather_stream_buckets(spark, str(tmp_path)).inputFiles()
+    assert {os.path.basename(os.path.dirname(f)) for f in buckets} == {"batch=0"}
+    flights = streams.flight_stream_weather(spark, str(tmp_path)).inputFiles()
+    log = os.path.join(os.path.dirname(flights[0].removeprefix("file://")), "_spark_metadata")
+    assert [n for n in os.listdir(log) if not n.startswith(".")] == ["0"]
