@@ -50,8 +50,10 @@ def load_flights(spark: SparkSession, store: str, legs: DataFrame) -> None:
     files = new.select("src_file").distinct()
     if files.isEmpty():
         return
-    rows = add_flight_date(dedupe_legs(new)).withColumn("flight_month", F.trunc("FL_DATE_TS", "month")).select(*STORED)
-    months = [r.flight_month for r in rows.select("flight_month").distinct().collect()]
+    month = F.trunc("FL_DATE_TS", "month").alias("flight_month")
+    # Copies are of the same month, so the months are known without comparing flights.
+    months = [r.flight_month for r in add_flight_date(new).select(month).distinct().collect()]
+    rows = add_flight_date(dedupe_legs(new)).select("*", month).select(*STORED)
     same_months = F.col("flight_month").isin([m for m in months if m]) | (F.col("flight_month").isNull() & F.lit(None in months))
     stored = read_flights(spark, store).where(same_months).select(*[F.col(c).alias(f"_{c}") for c in FLIGHT_COLUMNS])
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FLIGHT_COLUMNS]

@@ -49,6 +49,19 @@ def test_untouched_months_keep_their_files_and_a_stopped_load_changes_nothing(sp
     assert "flight_month" in plan.partition("PartitionFilters: ")[2].partition("]")[0]
 
 
+def test_a_load_compares_its_flights_once(spark, data_root, tmp_path, monkeypatch):
+    legs, seen = load_legs(spark, os.path.join(data_root, "odd")), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(flight_store, "dedupe_legs", lambda rows: dedupe_legs(rows).mapInArrow(count, rows.schema))
+    flight_store.load_flights(spark, str(tmp_path), legs)
+    assert seen.value == flight_store.read_flights(spark, str(tmp_path)).count() > 0
+
+
 def test_flights_are_dealt_before_they_are_sorted(spark, data_root):
     plan = dedupe_legs(load_legs(spark, os.path.join(data_root, "odd")))._jdf.queryExecution().executedPlan().toString()
     before, _, scan = plan.partition("Exchange")
