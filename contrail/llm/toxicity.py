@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -78,11 +79,11 @@ def votes(text: str | None, terms: Terms) -> Counter:
     return found
 
 
-def features(found: Counter, n_voters: int) -> np.ndarray:
+def features(voters: Iterable[int], times: int, n_voters: int) -> np.ndarray:
     """Whether each voter votes, the logarithm of all terms' count, and a constant."""
     row = np.zeros(n_voters + 2)
-    row[list(found)] = 1
-    row[-2], row[-1] = math.log1p(sum(found.values())), 1
+    row[list(voters)] = 1
+    row[-2], row[-1] = math.log1p(times), 1
     return row
 
 
@@ -136,27 +137,30 @@ def find_terms(labelled: DataFrame) -> tuple[str, ...]:
     return tuple(terms)
 
 
-def label_model(voted: np.ndarray, labels: np.ndarray, rounds: int = 25) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def label_model(voted: np.ndarray, labels: np.ndarray, documents: np.ndarray | None = None, rounds: int = 25) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Posterior of each document, accuracies of each voter, and correlations between voters.
 
-    ``voted`` is documents by voters, 0 or 1. Expectation maximisation of a
+    ``voted`` is rows by voters, 0 or 1; a row stands for as many equal
+    ``documents``. Expectation maximisation of a
     model in which voters fire with their own rate in either class. A voter's
     evidence is divided by how much it repeats others beyond what the class
     explains. The given ``labels`` are one more voter, right 98 times in 100.
     """
+    documents = np.ones(len(voted)) if documents is None else documents
     posterior = np.where(labels == 1, 0.98, 0.02)
     given = np.log(0.98 / 0.02) * np.where(labels == 1, 1, -1)
     rates, correlations = np.zeros((2, voted.shape[1])), np.eye(voted.shape[1])
     for _ in range(rounds):
-        weight = np.stack([1 - posterior, posterior])
+        weight = np.stack([1 - posterior, posterior]) * documents
         rates = (weight @ voted + 0.1) / (weight.sum(axis=1, keepdims=True) + 1)
         left = voted - posterior[:, None] * rates[1] - (1 - posterior[:, None]) * rates[0]
-        covariance = left.T @ left / len(voted)
+        covariance = (left * documents[:, None]).T @ left / documents.sum()
         scale = np.sqrt(np.diag(covariance)) + 1e-9
         correlations = covariance / scale / scale[:, None]
         repeats = np.clip(correlations, 0, 1).sum(axis=1)
         on, off = np.log(rates[1] / rates[0]), np.log((1 - rates[1]) / (1 - rates[0]))
-        prior = math.log((posterior.mean() + 1e-6) / (1 - posterior.mean() + 1e-6))
+        mean = np.average(posterior, weights=documents)
+        prior = math.log((mean + 1e-6) / (1 - mean + 1e-6))
         logit = prior + given + (voted * on + (1 - voted) * off) @ (1 / np.maximum(repeats, 1))
         new = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
         if np.abs(new - posterior).max() < 1e-4:
@@ -165,14 +169,14 @@ def label_model(voted: np.ndarray, labels: np.ndarray, rounds: int = 25) -> tupl
     return posterior, rates[1] / rates.sum(axis=0), correlations
 
 
-def linear_classifier(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, steps: int = 30) -> np.ndarray:
-    """Weights of a logistic regression on probabilities ``y``, by Newton's method."""
+def linear_classifier(x: np.ndarray, y: np.ndarray, documents: np.ndarray, penalty: float = 0.05, steps: int = 30) -> np.ndarray:
+    """Weights of a logistic regression on probabilities ``y``, by Newton's method; a row counts once for each of its ``documents``."""
     w = np.zeros(x.shape[1])
     keep = np.full(x.shape[1], penalty)
     keep[-1] = 1e-3
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(keep), x.T @ (y - p) - keep * w)
+        step = np.linalg.solve((x * (documents * p * (1 - p))[:, None]).T @ x + np.diag(keep), x.T @ (documents * (y - p)) - keep * w)
         w += step
         if np.abs(step).max() < 1e-6:
             break
@@ -199,17 +203,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
         known = Terms(terms)
         for batch in batches:
             found = [votes(t.as_py(), known) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array([list(f) for f in found], pa.list_(pa.int32())),
-                                              pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))], names=["toxic", "voters", "times"])
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array([sorted(f) for f in found], pa.list_(pa.int32())),
+                                              pa.array([sum(f.values()) for f in found], pa.int64())], names=["toxic", "voters", "times"])
 
-    cast = sample.select("text", "toxic").mapInArrow(vote, "toxic int, voters array<int>, times array<int>").limit(2 * rows).collect()
+    # Most documents have no votes at all, so far fewer rows than documents come to the driver.
+    cast = sample.select("text", "toxic").mapInArrow(vote, "toxic int, voters array<int>, times long").limit(2 * rows)
+    cast = cast.groupBy("toxic", "voters", "times").agg(F.count(F.lit(1)).alias("documents")).collect()
     y = np.array([r.toxic for r in cast], int)
     if len(set(y.tolist())) < 2:
         weights = np.r_[np.full(len(terms), 1.0), 2.0, -3.0]
         return Model(terms, weights, np.full(len(terms), 0.5), np.eye(len(terms)))
-    x = np.array([features(Counter(dict(zip(r.voters, r.times, strict=True))), len(terms)) for r in cast])
-    posterior, accuracies, correlations = label_model(x[:, :-2], y)
-    return Model(terms, linear_classifier(x, posterior), accuracies, correlations)
+    x, documents = np.array([features(r.voters, r.times, len(terms)) for r in cast]), np.array([r.documents for r in cast], float)
+    posterior, accuracies, correlations = label_model(x[:, :-2], y, documents)
+    return Model(terms, linear_classifier(x, posterior, documents), accuracies, correlations)
 
 
 def toxicity_score(text: Column, model: Model) -> Column:
@@ -220,7 +226,8 @@ def toxicity_score(text: Column, model: Model) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         nonlocal known
         known = known or Terms(model.terms)
-        x = np.array([features(votes(t.as_py(), known), len(model.terms)) for t in texts]).reshape(-1, len(model.weights))
+        found = [votes(t.as_py(), known) for t in texts]
+        x = np.array([features(f, sum(f.values()), len(model.terms)) for f in found]).reshape(-1, len(model.weights))
         return pa.array(1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30))))
 
     return score(text)

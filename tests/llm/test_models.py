@@ -119,6 +119,24 @@ def test_label_model_ranks_voters_by_accuracy_and_sees_copies():
     assert ((posterior > 0.5) == truth).mean() > 0.95
 
 
+def test_rows_that_stand_for_many_documents_teach_as_those_would():
+    rng = np.random.default_rng(5)
+    rows, documents = (rng.random((40, 3)) < 0.4).astype(float), rng.integers(1, 300, 40)
+    labels = (rows[:, 0] > 0).astype(int)
+    every = np.repeat(np.arange(40), documents)
+    for got, expected in zip(toxicity.label_model(rows, labels, documents), toxicity.label_model(rows[every], labels[every]), strict=True):
+        assert np.allclose(got[every] if len(got) == 40 else got, expected)
+    weights = toxicity.linear_classifier(rows, labels, documents)
+    assert np.allclose(weights, toxicity.linear_classifier(rows[every], labels[every], np.ones(len(every))))
+
+
+def test_a_word_beyond_every_class_and_words_of_one_class_sum_to_one():
+    net = network(30)
+    h = np.random.default_rng(2).normal(0, 1, (1, language_model.HIDDEN)).astype(np.float32)
+    found, _ = net.log_likelihood(np.repeat(h, 31, axis=0), np.arange(31))
+    assert math.isclose(np.exp(found).sum(), 1, rel_tol=1e-4)
+
+
 def network(n=6):
     counts = np.array([*range(40, 40 - n, -1), 30.0])
     net = language_model.Network(counts)
