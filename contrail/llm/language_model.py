@@ -48,6 +48,23 @@ TOGETHER = 32_768
 END = b" "
 
 
+def softmax(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Logarithm of each row's chosen probability, and to ``learn`` its gradient by the inputs of the softmax.
+
+    One array takes all steps, for most time goes into reading and writing it.
+    """
+    e, rows = h @ weights, np.arange(len(h))
+    e += bias
+    e -= e.max(axis=1, keepdims=True)
+    own = e[rows, chosen]
+    np.exp(e, out=e)
+    total = e @ np.ones(e.shape[1], np.float32)
+    if learn:
+        e *= (-1 / total)[:, None]
+        e[rows, chosen] += 1
+    return own - np.log(total), e if learn else None
+
+
 class Network:
     """Gated recurrent units in numpy; inputs and outputs are head words 0 to n - 1, and n for all others."""
 
@@ -83,7 +100,10 @@ class Network:
         for t, x in enumerate(inputs):
             h = np.where((x == self.n + 1)[:, None], np.float32(0), h)
             a, b = self.p["x"][x], h @ u
-            gates = 1 / (1 + np.exp(-(a[:, :2 * HIDDEN] + b[:, :2 * HIDDEN])))
+            gates = a[:, :2 * HIDDEN] + b[:, :2 * HIDDEN]
+            np.exp(np.negative(gates, out=gates), out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
             z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
             new = np.tanh(a[:, 2 * HIDDEN:] + r * b[:, 2 * HIDDEN:])
             tape.append((x, h, z, r, new, b[:, 2 * HIDDEN:]))
@@ -92,35 +112,30 @@ class Network:
 
     def log_likelihood(self, h: np.ndarray, y: np.ndarray, gradient: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural logarithm of each word's probability; with ``gradient``, adds to it and returns that of the states."""
-        p, c = self.p, self.of[y]
-        rows = np.arange(len(y))
-        e = h @ p["c"] + p["cb"]
-        e -= e.max(axis=1, keepdims=True)
-        total = np.exp(e).sum(axis=1)
-        out, back = e[rows, c] - np.log(total), None
-        if gradient is not None:
-            d = -np.exp(e) / total[:, None]
-            d[rows, c] += 1
+        p, c = self.p, self.of[y].astype(np.uint8)
+        out, d = softmax(h, p["c"], p["cb"], c, gradient is not None)
+        back = None
+        if d is not None:
             gradient["c"] += h.T @ d
-            gradient["cb"] += d.sum(axis=0)
+            gradient["cb"] += np.ones(len(d), np.float32) @ d
             back = d @ p["c"].T
+        # Small numbers are sorted by counting.
         order = np.argsort(c, kind="stable")
         cuts = np.searchsorted(c[order], np.arange(CLASSES + 1))
-        for k, members in enumerate(self.members):
-            at = order[cuts[k]:cuts[k + 1]]
-            if not len(at):
+        order = order[:cuts[-1]]
+        h, y, inside, states_back = h[order], y[order], np.empty(len(order), np.float32), np.empty((len(order), HIDDEN), np.float32)
+        for members, start, end in zip(self.members, cuts, cuts[1:], strict=False):
+            if start == end:
                 continue
-            e = h[at] @ p["w"][members].T + p["wb"][members]
-            e -= e.max(axis=1, keepdims=True)
-            total = np.exp(e).sum(axis=1)
-            own = np.arange(len(at)), y[at] - members.start
-            out[at] += e[own] - np.log(total)
-            if gradient is not None:
-                d = -np.exp(e) / total[:, None]
-                d[own] += 1
+            at = slice(start, end)
+            inside[at], d = softmax(h[at], p["w"][members].T, p["wb"][members], y[at] - members.start, gradient is not None)
+            if d is not None:
                 gradient["w"][members] += d.T @ h[at]
-                gradient["wb"][members] += d.sum(axis=0)
-                back[at] += d @ p["w"][members]
+                gradient["wb"][members] += np.ones(len(d), np.float32) @ d
+                np.matmul(d, p["w"][members], out=states_back[at])
+        out[order] += inside
+        if back is not None:
+            back[order] += states_back
         return out, back
 
     def backward(self, tape: list, back: np.ndarray, gradient: dict) -> None:
@@ -160,9 +175,12 @@ class Network:
             self.backward(tape, back, gradient)
             words = np.unique(x)
             for part, (weights, seen, found) in ((words, tables), (rest, (self.weights, self.seen, flat))):
-                step = found[part] / len(x)
-                seen[part] += step * step
-                weights[part] += RATE * step / np.sqrt(seen[part])
+                step = found[part] / np.float32(len(x))
+                squares = seen[part] + step * step
+                seen[part] = squares
+                step /= np.sqrt(squares, out=squares)
+                step *= np.float32(RATE)
+                weights[part] += step
                 found[part] = 0
             h = states[-1]
 
