@@ -11,7 +11,7 @@ from contrail.functions.text import (
     to_number,
     zfill,
 )
-from contrail.functions.clock import add_clock_minutes, clock_hhmm, clock_minutes, hhmm_minutes, pad_clock
+from contrail.functions.clock import add_clock_minutes, clock_hhmm, clock_minutes, hhmm_minutes, pad_clock, pad_clocks
 from contrail.functions.dates import (
     add_flight_date,
     compose_event_time,
@@ -39,6 +39,7 @@ __all__ = [
     "clock_minutes",
     "hhmm_minutes",
     "pad_clock",
+    "pad_clocks",
     "compose_event_time",
     "day_start",
     "parse_flight_date",

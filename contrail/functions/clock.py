@@ -20,6 +20,16 @@ def pad_clock(c: Column | str) -> Column:
     return zfill(first_digit_run(c), 4)
 
 
+def pad_clocks(df, columns):
+    """Pad clock columns in place as :func:`pad_clock` does.
+
+    The digit runs are computed in one projection and referenced by name in the
+    next, so each text's regular expression is evaluated once.
+    """
+    runs = df.withColumns({c: F.regexp_extract(c, r"\d+", 0) for c in columns})
+    return runs.withColumns({c: F.when(F.col(c) != "", zfill(c, 4)) for c in columns})
+
+
 def clock_hhmm(c: Column | str) -> Column:
     """The clock digits of a text as one integer ``HHMM`` (or ``MM``), or null.
 
@@ -29,7 +39,7 @@ def clock_hhmm(c: Column | str) -> Column:
     blanks never change which digits match.
     """
     c = F.col(c) if isinstance(c, str) else c
-    matched = F.regexp_replace(F.regexp_extract(c, _CLOCK, 0), ":", "")
+    matched = F.replace(F.regexp_extract(c, _CLOCK, 0), F.lit(":"), F.lit(""))
     return F.coalesce(F.nullif(matched, F.lit("")).try_cast("int"), F.regexp_extract(c, r"\d+", 0).try_cast("int"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import DEFAULT_CARRIER, DEFAULT_HUBS
-from contrail.functions import add_flight_date, clean_code, description_key, pad_clock, round_quarter_hour, to_number, utc_clock
+from contrail.functions import add_flight_date, clean_code, description_key, pad_clocks, round_quarter_hour, to_number, utc_clock
 from contrail.functions.text import MISSING_TEXTS, null_tokens_to_null
 from contrail.operators.filters import hub_pair_filter
 from contrail.operators.lookups import reverse_lookup
@@ -84,9 +84,7 @@ def route_month_types(summary: DataFrame, types: DataFrame | None, only_blank: b
 
 def with_aircraft(legs: DataFrame, by_route_month: DataFrame) -> DataFrame:
     """Flights with padded clocks, ``YEAR``, ``MONTH``, and the aircraft of their route and month."""
-    for c in fl.CLOCK_COLUMNS:
-        legs = legs.withColumn(c, pad_clock(c))
-    return join_route_month(fl.with_flight_date(legs), by_route_month, ["DESCRIPTION", "AIRCRAFT_TYPE"])
+    return join_route_month(fl.with_flight_date(pad_clocks(legs, fl.CLOCK_COLUMNS)), by_route_month, ["DESCRIPTION", "AIRCRAFT_TYPE"])
 
 
 def aircraft_enriched(spark: SparkSession, tables_dir: str, with_delays: bool = False,

@@ -17,7 +17,7 @@ from contrail.functions import (
     add_flight_date,
     clean_code,
     compose_event_time,
-    pad_clock,
+    pad_clocks,
 )
 from contrail.operators.ordering import keep_first
 from contrail.sources import read_table
@@ -130,7 +130,7 @@ def airport_code_normalization(spark: SparkSession, tables_dir: str) -> DataFram
 
 def clock_padding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six clock columns as zero-padded HHMM text (first digit run only)."""
-    return load_legs(spark, tables_dir).select("leg_id", *[pad_clock(c).alias(c) for c in CLOCK_COLUMNS])
+    return pad_clocks(load_legs(spark, tables_dir).select("leg_id", *CLOCK_COLUMNS), CLOCK_COLUMNS)
 
 
 def clock_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from contrail.functions import (
     clock_minutes,
     description_key,
     pad_clock,
+    pad_clocks,
     parse_flight_date,
     parse_observation_time,
     round_quarter_hour,
@@ -38,6 +39,13 @@ def test_clock_padding_cases(spark):
     assert one_col(spark, vals, pad_clock) == ["0726", "0005", "0007", None, "2400", "12345", None, None]
 
 
+def test_padding_clock_columns_reads_each_text_once(spark):
+    vals = ["726.0", "5", "7:30", None, "2400", "12345", "", "n/a"]
+    padded = pad_clocks(spark.createDataFrame([(v, v) for v in vals], "a string, b string"), ["a", "b"])
+    assert [tuple(r) for r in padded.collect()] == [(v, v) for v in one_col(spark, vals, pad_clock)]
+    assert padded._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") == 2
+
+
 def test_clock_minutes_cases(spark):
     vals = ["0730", "730", "7:30", "0730.0", "5", "45.0", "7:5", "12345", "0000", "2400",
             "2401", "1260", "75", "", None, "99:99", " 7:30 "]
