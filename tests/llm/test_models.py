@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from contrail.llm import language_id, language_model, toxicity
@@ -176,6 +177,46 @@ def test_gradient_matches_differences():
         assert abs((up - down) / 2e-2 - flat[k]) < 0.02 * max(1, abs(flat[k]))
 
 
+def test_gradients_of_equal_lanes_add_up():
+    net, (x, y, _) = network(), language_model.lanes([np.array([1, 6, 1, 1, 3, 0, 1], np.int32), np.array([2, 2], np.int32)], 6, 1).window(0, 9)
+
+    def gradient(times):
+        inputs, found = np.repeat(x, times, axis=1), net.views(np.zeros_like(net.weights))
+        states, tape = net.forward(inputs, np.zeros((times, language_model.HIDDEN), np.float32))
+        _, back = net.log_likelihood(states.reshape(-1, language_model.HIDDEN), np.repeat(y, times), found)
+        assert sorted(net.backward(tape, back.reshape(states.shape), found)) == sorted(set(x.ravel()))
+        return found
+
+    once, often = gradient(1), gradient(11)
+    assert all(np.allclose(often[k], 11 * once[k], rtol=1e-3, atol=1e-4) for k in once)
+
+
+def test_softmax_near_the_limits_of_single_precision():
+    h = np.array([[0.5, 1], [-0.5, 1]], np.float32)
+    for bias in (0, 300, -300):
+        weights = np.array([[1, bias], [2, bias], [-1, bias + 1]], np.float32)
+        exact = h.astype(float) @ weights.T.astype(float)
+        exact -= np.log(np.exp(exact - bias).sum(axis=1, keepdims=True)) + bias
+        gradient = np.zeros_like(weights)
+        found, back = language_model.softmax(h, weights, np.array([2, 0]), gradient)
+        d = np.eye(3)[[2, 0]] - np.exp(exact)
+        assert np.allclose(found, exact[[0, 1], [2, 0]], atol=1e-4)
+        assert np.allclose(back, d @ weights[:, :1], atol=1e-4) and np.allclose(gradient, d.T @ h, atol=1e-4)
+
+
+def test_words_are_split_at_ascii_white_space_only(monkeypatch):
+    # Invented, partly invalid texts.
+    texts = [b" A\xff  b\x0bC ", None, b"", b"x", b"\x1cq\x85 \xc2\xa0Z\x00", b" \n", b"a b " * 9, "\u00c4 \u2003 a".encode()]
+    for size in (1, 20, 1000):
+        monkeypatch.setattr(language_model, "SPLIT_BYTES", size)
+        for known in ([b"a", language_model.END, b"x"], [b"b"], []):
+            found = language_model.number_words(pa.array([b"cut off", *texts], pa.binary())[1:], pa.array(known, pa.binary()))
+            for text, (places, others) in zip(texts, found, strict=True):
+                words = [*(text or b"").lower().split(), language_model.END]
+                assert places.tolist() == [known.index(w) if w in known else -1 for w in words]
+                assert others.to_pylist() == [w for w in words if w not in known]
+
+
 def test_training_learns_what_follows_and_keeps_state_over_windows():
     documents = [np.array([0, 1, 2, 3] * 20, np.int32) for _ in range(60)]
     net = language_model.Network(np.array([10.0, 10, 10, 10, 1]))
